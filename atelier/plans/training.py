@@ -113,3 +113,11 @@ SELECT r.run_id, r.study, r.kind, r.status, TRY_CAST(r.params['learning_rate'] A
        TRY_CAST(r.params['weight_decay'] AS DOUBLE) AS weight_decay, coalesce(l.epochs_logged, 0) AS epochs_logged,
        l.last_logged_at, coalesce(l.late_rows, 0) AS late_rows
 FROM runs r LEFT JOIN l USING (run_id)"""
+
+STREAM_EARLY_STOP_SQL = f"""
+SELECT run_id, stop_epoch, best_epoch, best_loss FROM ({EARLY_STOPPING_SQL}) WHERE stop_epoch IS NOT NULL"""
+
+STREAM_REQUEST_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 15 MINUTE, received_at::TIMESTAMP) AS window_start, status,
+       count(DISTINCT request_id)::BIGINT AS requests, count(DISTINCT client_id)::BIGINT AS clients
+FROM annotation_requests GROUP BY ALL"""

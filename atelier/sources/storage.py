@@ -58,6 +58,15 @@ def list_versions(spark: SparkSession, layer_path: str) -> list[str]:
     return sorted(out)
 
 
+def list_batch_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of ``batch=...`` folders under ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)
+                  if s.isDirectory() and s.getPath().getName().startswith("batch="))
+
+
 def latest_version(spark: SparkSession, layer_path: str) -> str | None:
     versions = list_versions(spark, layer_path)
     return versions[-1] if versions else None
