@@ -200,7 +200,7 @@ def silver_clean(spark: SparkSession, tables_dir: str, table_name: str = "atelie
     silver = silver_frame(raw)
     path = storage.publish_parquet(silver, f"{root}/silver", run_id)
     published = spark.read.parquet(path)
-    storage.save_table(published, table_name)
+    storage.register_table(spark, table_name, path)
     counts = stage_counts(raw, published, None)
     storage.publish_json_rows(counts.coalesce(1), f"{root}/reports/silver_counts", run_id)
     log.info("silver stage counts: %s", {r["stage"]: r["rows"] for r in counts.collect()})

@@ -115,6 +115,11 @@ def publish_document(spark: SparkSession, doc: dict, layer_path: str, run_id: st
     return path
 
 
-def save_table(df: DataFrame, name: str) -> None:
-    """Overwrite a catalog table."""
-    df.write.mode("overwrite").saveAsTable(name)
+def register_table(spark: SparkSession, name: str, path: str, source: str = "parquet") -> None:
+    """Point a catalog table at a published layer version.
+
+    The table is unmanaged: re-registering swaps the definition to the new
+    version without copying data, and dropping it never deletes a layer.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source=source)
