@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from atelier.operators.sequence import dense_position
 
-# A vocabulary is joined to row-level data by broadcast only while it is at
-# most this many entries; larger ones use a shuffle join (AQE splits hot keys).
-BROADCAST_VOCAB_LIMIT = 2_000_000
 
 
 def build_vocabulary(df: DataFrame, column: str, value: str = "value", idx: str = "idx") -> DataFrame:
@@ -33,9 +30,13 @@ def frequent_vocabulary(df: DataFrame, column: str, min_count: int, value: str =
 
 
 def _join_small(df: DataFrame, small: DataFrame, cond: Column, how: str) -> DataFrame:
-    n = small.count()
-    side = F.broadcast(small) if n <= BROADCAST_VOCAB_LIMIT else small
-    return df.join(side, cond, how)
+    """Join a vocabulary without a broadcast hint.
+
+    Adaptive execution measures the materialised vocabulary and broadcasts it
+    when it is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``;
+    otherwise the join stays a shuffle join whose skewed keys AQE splits.
+    """
+    return df.join(small, cond, how)
 
 
 def encode_labels(df: DataFrame, column: str, vocab: DataFrame, out: str, value: str = "value",

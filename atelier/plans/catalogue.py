@@ -86,8 +86,13 @@ def vocabularies(kept: DataFrame, min_artist_rows: int = MIN_ARTIST_ROWS) -> dic
 
 def gold_frames(silver: DataFrame, cap: int = STYLE_CAP, seed: int = SEED,
                 min_artist_rows: int = MIN_ARTIST_ROWS) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Gold rows and the vocabularies used to encode them."""
-    kept = capped_frame(silver, cap, seed)
+    """Gold rows and the vocabularies used to encode them.
+
+    The capped rows feed three vocabularies and the encoding, so they are
+    checkpointed once (written to the shared checkpoint folder) instead of
+    recomputing the deduplication and the cap for every branch.
+    """
+    kept = capped_frame(silver, cap, seed).checkpoint(eager=True)
     return _encode_and_split(kept, vocabularies(kept, min_artist_rows), seed)
 
 
@@ -112,8 +117,7 @@ def quality_report(spark: SparkSession, bronze: DataFrame, run_id: str, timestam
     from two small group-bys. The schema check reads only metadata.
     """
     check = quality.schema_diff(spark, bronze.select(*RAW_COLUMNS).schema, RAW_SCHEMA)
-    required = quality.null_counts(bronze, REQUIRED_COLUMNS)
-    all_nulls = quality.null_counts(bronze, RAW_COLUMNS + ["styles"])
+    content = RAW_COLUMNS + ["styles"]
     scalars = bronze.agg(
         F.count(F.lit(1)).cast("bigint").alias("record_count"),
         quality.count_distinct_values("phash", True).alias("unique_phash_count"),
@@ -125,17 +129,25 @@ def quality_report(spark: SparkSession, bronze: DataFrame, run_id: str, timestam
         quality.count_distinct_values("styles", True).alias("unique_styles"),
         F.count_if(F.col("genre_count") > 1).cast("bigint").alias("multi_genre_entries"),
         quality.count_distinct_values("genre", True).alias("unique_genre_strings"),
-    )
-    styles = (quality.value_counts(bronze, "styles", "styles")
-              .agg(quality.distribution_map("styles").alias("style_distribution")))
-    subsets = (quality.value_counts(bronze, "subset", "subset")
-               .agg(quality.distribution_map("subset").alias("subset_distribution")))
-    req = required.agg(F.map_from_entries(F.collect_list(F.struct("column", "nulls")))
-                       .alias("required_column_violations"))
-    nulls = all_nulls.agg(F.map_from_entries(F.collect_list(F.struct("column", "nulls"))).alias("null_counts"))
-    parts = [styles, subsets, req, nulls,
-             check.select(F.struct("schema_valid", "missing_columns", "type_mismatches",
-                                   "unexpected_columns").alias("schema_validation"))]
+        *[F.count_if(F.col(c).isNull()).cast("bigint").alias(f"_null_{c}") for c in content])
+
+    def positive_map(cols: list[str]) -> F.Column:
+        entries = F.array(*[F.struct(F.lit(c).alias("k"), F.col(f"_null_{c}").alias("v")) for c in cols])
+        return F.map_from_entries(F.filter(entries, lambda e: e["v"] > 0))
+
+    scalars = scalars.withColumns({"required_column_violations": positive_map(REQUIRED_COLUMNS),
+                                   "null_counts": positive_map(content)})
+    # One pass for both distributions: grouping sets over (styles) and (subset).
+    dist = (bronze.groupingSets([["styles"], ["subset"]], "styles", "subset")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.grouping_id().alias("_g")))
+    label = F.when(F.col("_g") == 1, F.col("styles")).otherwise(F.col("subset"))
+    dists = dist.agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("_g") == 1, F.struct(
+            F.coalesce(label, F.lit("null")), F.col("rows"))))).alias("style_distribution"),
+        F.map_from_entries(F.collect_list(F.when(F.col("_g") == 2, F.struct(
+            F.coalesce(label, F.lit("null")), F.col("rows"))))).alias("subset_distribution"))
+    parts = [dists, check.select(F.struct("schema_valid", "missing_columns", "type_mismatches",
+                                          "unexpected_columns").alias("schema_validation"))]
     row = scalars.withColumn("_one", F.lit(1))
     for part in parts:  # each part is a single aggregated row
         row = row.join(part.withColumn("_one", F.lit(1)), "_one")
@@ -415,7 +427,7 @@ def stratified_sample_by_style(spark: SparkSession, tables_dir: str, fraction: f
 
 def gold_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The style, genre and frequent-artist vocabularies as ``(kind, value, idx)``."""
-    kept = capped_frame(silver_frame(load_raw(spark, tables_dir)))
+    kept = capped_frame(silver_frame(load_raw(spark, tables_dir))).checkpoint(eager=True)
     return vocabulary_table(vocabularies(kept))
 
 
