@@ -443,6 +443,35 @@ def artist_label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       "without_artist": F.col("artist_idx") == -1})
 
 
+
+def split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows per style and split, with each split's share of its style.
+
+    A quick check that the per-row split draw kept every style near 80/10/10.
+    """
+    gold = gold_frame(spark, tables_dir)
+    per = gold.groupBy("style", "split").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    totals = gold.groupBy("style").agg(F.count(F.lit(1)).cast("bigint").alias("_total"))
+    joined = per.join(totals, per["style"].eqNullSafe(totals["style"]), "inner")
+    return joined.select(per["style"], "split", "rows", (F.col("rows") / F.col("_total")).alias("share"))
+
+
+def duplicate_hash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perceptual hashes shared by more than one catalogue row, for curation review.
+
+    Per hash: rows, distinct filenames and artists, the first and last filename.
+    Everything is a mergeable aggregate, so a hash shared by millions of rows
+    is summarised without gathering its members.
+    """
+    raw = load_raw(spark, tables_dir)
+    groups = raw.groupBy("phash").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_distinct("filename").cast("bigint").alias("filenames"),
+        F.count_distinct("artist").cast("bigint").alias("artists"),
+        F.min("filename").alias("first_filename"), F.max("filename").alias("last_filename"))
+    return groups.where(F.col("rows") > 1)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 # Each constant states a query's result over the raw tables registered as views
 # under their names; tests compare the Spark jobs with them.
@@ -591,3 +620,14 @@ UNION ALL SELECT 'gold', coalesce(sum(least(n, {STYLE_CAP})), 0)::BIGINT
   FROM (SELECT style, count(*) AS n FROM s GROUP BY style)"""
 
 BRONZE_CONTENT_SQL = f"SELECT {_RAW}, {_STYLE} AS styles FROM artworks"
+
+SPLIT_BALANCE_SQL = f"""
+WITH g AS ({GOLD_SQL})
+SELECT style, split, count(*)::BIGINT AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY style) AS share
+FROM g GROUP BY style, split"""
+
+DUPLICATE_HASH_GROUPS_SQL = """
+SELECT phash, count(*)::BIGINT AS rows, count(DISTINCT filename)::BIGINT AS filenames,
+       count(DISTINCT artist)::BIGINT AS artists, min(filename) AS first_filename, max(filename) AS last_filename
+FROM artworks GROUP BY phash HAVING count(*) > 1"""
