@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.functions.arrays import argmax, sigmoid, sigmoid_array
-from atelier.operators import losses, metrics
+from atelier.operators import labels, losses, metrics
+from atelier.plans import catalogue
 from atelier.sources import storage
 from atelier.sources.tables import read_table
 
@@ -66,6 +67,25 @@ def mask_binarize(spark: SparkSession, tables_dir: str) -> DataFrame:
                      .alias("positive_pixels"))
 
 
+
+def prediction_records_frame(predictions: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Readable records: class names from ``(kind, value, idx)`` vocabularies, 'unknown' when missing.
+
+    Style and genre names show underscores as spaces; artist names are kept as stored.
+    """
+    out = predictions
+    for kind, spaced in (("style", True), ("artist", False), ("genre", True)):
+        v = vocab.where(F.col("kind") == kind).select("value", "idx")
+        out = labels.decode_labels(out, f"{kind}_pred", v, kind, underscores_to_spaces=spaced)
+    return out.select("run_id", "example_id", "style", "artist", "genre", "hidden_detected",
+                      F.round("hidden_probability", 4).alias("hidden_confidence"))
+
+
+def prediction_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prediction records of every scored example, named with the Gold vocabularies."""
+    vocab = catalogue.gold_vocabularies(spark, tables_dir)
+    return prediction_records_frame(with_predictions(scored(spark, tables_dir)), vocab)
+
 def accuracy_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of every task per run and split."""
     df = with_predictions(scored(spark, tables_dir))
@@ -307,3 +327,22 @@ w AS (SELECT h.run_id, h.split,
 FROM h JOIN m USING (run_id, split))
 SELECT *, coalesce(style, 0) + coalesce(artist, 0) + coalesce(genre, 0) + 2 * coalesce(hidden, 0)
     + 3 * coalesce(heatmap, 0) AS total FROM w"""
+
+PREDICTION_RECORDS_SQL_TEMPLATE = """
+WITH p AS ({pred}), v AS ({vocab})
+SELECT p.run_id, p.example_id,
+       coalesce(replace(vs.value, '_', ' '), 'unknown') AS style,
+       coalesce(va.value, 'unknown') AS artist,
+       coalesce(replace(vg.value, '_', ' '), 'unknown') AS genre,
+       p.hidden_detected, round(p.hidden_probability, 4) AS hidden_confidence
+FROM p
+LEFT JOIN v vs ON vs.kind = 'style' AND vs.idx = p.style_pred
+LEFT JOIN v va ON va.kind = 'artist' AND va.idx = p.artist_pred
+LEFT JOIN v vg ON vg.kind = 'genre' AND vg.idx = p.genre_pred"""
+
+
+def _prediction_records_sql() -> str:
+    return PREDICTION_RECORDS_SQL_TEMPLATE.format(pred=_PRED, vocab=catalogue.GOLD_VOCABULARIES_SQL)
+
+
+PREDICTION_RECORDS_SQL = _prediction_records_sql()
