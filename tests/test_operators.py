@@ -320,3 +320,15 @@ def test_ranges_and_exclusion_columns(spark, dirty):
     assert kept.where(F.col("width").isNull() | F.col("height").isNull()).count() == 0
     assert kept.count() == 8
     assert dirty.where(clean.excluded_rows()).count() == 2
+
+
+@pytest.mark.parametrize("query_blocks,index_blocks", [(1, 1), (3, 1), (8, 1), (2, 5), (7, 3)])
+def test_every_query_gets_hits_for_any_blocking(spark, data_root, query_blocks, index_blocks):
+    emb = spark.read.parquet(os.path.join(data_root, "sf0.01", "embeddings.parquet"))
+    index = emb.select(F.col("vec_id").cast("string").alias("id"), F.col("embedding").alias("values"))
+    queries = emb.select(F.col("vec_id").alias("request_id"), F.col("embedding").alias("query_vector"))
+    hits = retrieval.cosine_top_k(queries, index, k=3, query_blocks=query_blocks, index_blocks=index_blocks)
+    per_query = hits.groupBy("request_id").count()
+    assert per_query.count() == emb.count() and per_query.where("count <> 3").count() == 0
+    short = retrieval.quantized_top_k(queries, index, k=3, query_blocks=query_blocks, index_blocks=index_blocks)
+    assert short.select("request_id").distinct().count() == emb.count()
