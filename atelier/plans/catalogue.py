@@ -174,23 +174,24 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw catalogue, derive ``styles``, attach lineage and publish Bronze.
 
     Validation reports and never blocks: the schema check and the required-column
-    NULL counts are logged and saved with the quality report. Bronze is written
-    as a new version folder, so a failed attempt never replaces a good layer.
+    NULL counts are part of the quality report, which is saved beside the layer
+    and logged. Bronze is written as a new version folder, so a failed attempt
+    never replaces a good layer.
     """
     run_id, ts = storage.new_run_id(), storage.utc_now_iso()
     root = storage.output_root(spark)
     raw = load_raw(spark, tables_dir)
-    check = quality.schema_diff(spark, raw.schema, RAW_SCHEMA).first()
-    if not check.schema_valid:
-        log.warning("raw schema differs: missing %s, mismatched %s", check.missing_columns, check.type_mismatches)
-    violations = {r["column"]: r["nulls"] for r in quality.null_counts(raw, REQUIRED_COLUMNS).collect()}
-    if violations:
-        log.warning("NULLs in required columns: %s", violations)
     bronze = bronze_frame(raw, run_id, ts)
     path = storage.publish_parquet(bronze, f"{root}/bronze", run_id)
     published = spark.read.parquet(path)
     report = quality_report(spark, published, run_id, ts)
-    storage.publish_json_rows(report.coalesce(1), f"{root}/reports/bronze_quality", run_id)
+    report_path = storage.publish_json_rows(report.coalesce(1), f"{root}/reports/bronze_quality", run_id)
+    saved = spark.read.schema(report.schema).json(report_path).select(
+        "schema_validation", "required_column_violations").first()
+    if not saved["schema_validation"]["schema_valid"]:
+        log.warning("raw schema differs from the declared one: %s", saved["schema_validation"])
+    if saved["required_column_violations"]:
+        log.warning("NULLs in required columns: %s", saved["required_column_violations"])
     return published
 
 
