@@ -93,7 +93,7 @@ def gold_frames(silver: DataFrame, cap: int = STYLE_CAP, seed: int = SEED,
     recomputing the deduplication and the cap for every branch.
     """
     kept = capped_frame(silver, cap, seed).checkpoint(eager=True)
-    return _encode_and_split(kept, vocabularies(kept, min_artist_rows), seed)
+    return encode_and_split(kept, vocabularies(kept, min_artist_rows), seed)
 
 
 def gold_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,7 +266,7 @@ def gold_label_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = silver_frame(load_raw(spark, tables_dir))
     kept = capped_frame(silver).checkpoint(eager=True)
     vocab = vocabularies(kept)
-    gold, _ = _encode_and_split(kept, vocab)
+    gold, _ = encode_and_split(kept, vocab)
     path = storage.publish_parquet(gold, f"{root}/gold", run_id, partition_by=["split"])
     published = spark.read.parquet(path).select(*GOLD_COLUMNS)
     storage.publish_csv(published, f"{root}/exports/gold", run_id)
@@ -280,7 +280,7 @@ def gold_label_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published
 
 
-def _encode_and_split(kept: DataFrame, vocab: dict[str, DataFrame], seed: int = SEED):
+def encode_and_split(kept: DataFrame, vocab: dict[str, DataFrame], seed: int = SEED):
     encoded = labels.encode_labels(kept, "style", vocab["style"], "style_idx")
     encoded = labels.encode_labels(encoded, "artist", vocab["artist"], "artist_idx")
     encoded = labels.encode_labels(encoded, "primary_genre", vocab["genre"], "genre_idx")
