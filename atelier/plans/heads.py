@@ -139,7 +139,7 @@ def trial_settings(n: int = TRIALS, seed: int = SEED) -> list[dict]:
     out = []
     for i in range(n):
         out.append({"trial": i, "regParam": 10 ** rnd.uniform(-4, 0), "elasticNetParam": rnd.uniform(0, 1),
-                    "maxIter": rnd.randint(20, 150)})
+                    "maxIter": rnd.randint(10, 60)})
     return out
 
 
@@ -156,7 +156,7 @@ def validation_loss(models: dict[str, PipelineModel], val: DataFrame) -> dict[st
     return losses
 
 
-def tune_heads(spark: SparkSession, tables_dir: str, n_trials: int = TRIALS, parallel: int = 4) -> DataFrame:
+def tune_heads(spark: SparkSession, tables_dir: str, n_trials: int = TRIALS, parallel: int = 8) -> DataFrame:
     """Run the seeded trials (train on 'train', score 'val') and mark the lowest total validation loss.
 
     Trials run concurrently as independent Spark jobs from a small thread pool.
