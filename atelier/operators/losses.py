@@ -22,7 +22,7 @@ def smoothed_cross_entropy(logits, label, smoothing: float = 0.1) -> Column:
     k = F.size(x).cast("double")
     total = F.aggregate(x, F.lit(0.0), lambda acc, v: acc + v.cast("double"))
     x_y = F.get(x, _col(label)).cast("double")
-    return lse - F.lit(1.0 - smoothing) * x_y - F.lit(smoothing) / k * total
+    return lse - F.lit(1.0 - smoothing) * x_y - F.try_divide(F.lit(smoothing), k) * total
 
 
 def binary_cross_entropy(logit, target) -> Column:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The raw catalogue as delivered: nine columns, in this order.
@@ -54,3 +57,17 @@ def read_manifest(spark: SparkSession, path: str, schema: T.StructType, split: s
     """Read a JSON manifest (JSON Lines or one array) and optionally keep one split."""
     df = spark.read.schema(schema).option("multiLine", False).json(path)
     return df.where(df.split == split) if split is not None else df
+
+
+def read_image_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Image files of a folder (recursively) as ``(path, modification_time, length, content)``.
+
+    This is Spark's ``binaryFile`` source, the same shape as the ``image_files``
+    table; decoding happens later, per image, inside the image jobs. Paths are
+    made relative to ``folder`` so they match catalogue file names.
+    """
+    root = folder.rstrip("/") + "/"
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(folder))
+    return files.select(F.regexp_replace("path", "^.*?" + re.escape(root.split("://")[-1]), "").alias("path"),
+                        F.col("modificationTime").alias("modification_time"), "length", "content")

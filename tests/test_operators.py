@@ -332,3 +332,32 @@ def test_every_query_gets_hits_for_any_blocking(spark, data_root, query_blocks,
     assert per_query.count() == emb.count() and per_query.where("count <> 3").count() == 0
     short = retrieval.quantized_top_k(queries, index, k=3, query_blocks=query_blocks, index_blocks=index_blocks)
     assert short.select("request_id").distinct().count() == emb.count()
+
+
+def test_metrics_agree_with_spark_ml(spark, sf01):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+    from atelier.plans import evaluation
+    rows = evaluation.with_predictions(evaluation.scored(spark, sf01)).where(F.col("split") == "test")
+    run = rows.agg(F.min("run_id")).first()[0]
+    rows = rows.where(F.col("run_id") == run)
+    mine = evaluation.test_metrics_frame(spark, sf01).where(F.col("run_id") == run).first()
+    ml = rows.select(F.col("style_idx").cast("double").alias("label"), F.col("style_pred").cast("double").alias("prediction"))
+    f1 = MulticlassClassificationEvaluator(metricName="weightedFMeasure").evaluate(ml)
+    acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(ml)
+    assert math.isclose(f1, mine["style_f1"], rel_tol=1e-9) and math.isclose(acc, mine["style_accuracy"], rel_tol=1e-9)
+    bin_ = rows.select(F.col("hidden_target").cast("double").alias("label"),
+                       F.col("hidden_probability").alias("rawPrediction"))
+    auc = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0).evaluate(bin_)
+    assert math.isclose(auc, mine["hidden_auc"], rel_tol=1e-9)
+
+
+def test_image_folder_reads_like_the_table(spark, tmp_path):
+    from atelier.operators import images as kernels
+    from atelier.sources.tables import read_image_folder
+    folder = tmp_path / "images" / "Style_A"
+    folder.mkdir(parents=True)
+    (folder / "a.jpg").write_bytes(kernels.encode_png(np.zeros((3, 4, 3), dtype=np.uint8)))
+    (folder / "b.png").write_bytes(b"not an image")
+    rows = {r["path"]: r for r in read_image_folder(spark, str(tmp_path)).collect()}
+    assert set(rows) == {"images/Style_A/a.jpg", "images/Style_A/b.png"}
+    assert kernels.probe(rows["images/Style_A/a.jpg"]["content"]) == (4, 3, 3, "png")
