@@ -30,7 +30,10 @@ def excluded_rows(subset: str | Column = "subset", value: str = "uncertain artis
 
 
 def exclude_value(df: DataFrame, column: str = "subset", value: str = "uncertain artist") -> DataFrame:
-    """Drop rows equal to ``value``; rows with a NULL in ``column`` are dropped too."""
+    """Drop rows equal to ``value``; rows with a NULL in ``column`` are dropped too.
+
+    A plain inequality, so Parquet receives ``IsNotNull`` and ``NOT =`` as pushed filters.
+    """
     return df.where(F.col(column) != F.lit(value))
 
 
@@ -58,8 +61,16 @@ def within_ranges(bounds: dict[str, tuple[int, int]]) -> Column:
 
 
 def filter_ranges(df: DataFrame, bounds: dict[str, tuple[int, int]]) -> DataFrame:
-    """Keep rows whose columns all lie within inclusive bounds; NULL fails."""
-    return df.where(within_ranges(bounds))
+    """Keep rows whose columns all lie within inclusive bounds; NULL fails.
+
+    Written as plain comparisons (a NULL comparison drops the row) so the
+    bounds reach the Parquet scan as pushed filters.
+    """
+    cond = None
+    for c, (lo, hi) in bounds.items():
+        term = (F.col(c) >= lo) & (F.col(c) <= hi)
+        cond = term if cond is None else cond & term
+    return df.where(cond)
 
 
 def conform(df: DataFrame, columns: list[str]) -> DataFrame:

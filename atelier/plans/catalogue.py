@@ -55,7 +55,7 @@ def bronze_frame(raw: DataFrame, run_id: str, timestamp: str, source: str = SOUR
 def silver_stages(raw: DataFrame) -> dict[str, DataFrame]:
     """The Silver steps on raw catalogue rows; returns the frame after each step."""
     base = raw_columns(raw)
-    included = base.where(~clean.excluded_rows("subset", EXCLUDED_SUBSET))
+    included = clean.exclude_value(base, "subset", EXCLUDED_SUBSET)
     deduped = clean.dedup_by_key(included, "phash", TIE_BREAK)
     parsed = deduped.withColumns({
         "style": path_label("filename"),

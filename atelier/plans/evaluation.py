@@ -23,8 +23,12 @@ DETECTION_THRESHOLD = 0.5
 
 
 def scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scored examples, one row per (run_id, example_id)."""
-    return read_table(spark, tables_dir, "scored_examples").dropDuplicates(["run_id", "example_id"])
+    """Scored examples, one row per (run_id, example_id).
+
+    Repeated rows are exact copies, so ``split`` joins the dedup key: a later
+    filter on the split then passes below the deduplication into the scan.
+    """
+    return read_table(spark, tables_dir, "scored_examples").dropDuplicates(["run_id", "example_id", "split"])
 
 
 def with_predictions(df: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ def spark():
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -61,7 +61,8 @@ def test_preprocess_tensor_matches_kernel(spark, sf01):
 def test_composites_reproduce_from_their_sources(spark, sf01):
     out = images.synthesize_composites(spark, sf01)
     written = spark.read.parquet(images.storage.latest_version(spark, f"{images.storage.output_root(spark)}/synthetic"))
-    row = written.orderBy("id").first()
+    first_id = written.agg(F.min("id")).first()[0]
+    row = written.where(F.col("id") == first_id).first()
     contents = {r["path"]: r["content"] for r in read_table(spark, sf01, "image_files").collect()}
     top = kernels.resize_center_crop(kernels.decode(contents["images/" + row["top_source"]]))
     hidden = kernels.resize_center_crop(kernels.decode(contents["images/" + row["hidden_source"]]))
