@@ -82,12 +82,18 @@ def capped_frame(silver: DataFrame, cap: int = STYLE_CAP, seed: int = SEED) -> D
 
 
 def vocabularies(kept: DataFrame, min_artist_rows: int = MIN_ARTIST_ROWS) -> dict[str, DataFrame]:
-    """Style, genre and frequent-artist vocabularies of the kept rows: ``(value, idx)``."""
-    return {
+    """Style, genre and frequent-artist vocabularies of the kept rows: ``(value, idx)``.
+
+    The three are numbered once and checkpointed together, because encoding
+    and the CSV exports each read them again.
+    """
+    built = {
         "style": labels.build_vocabulary(kept, "style"),
         "genre": labels.build_vocabulary(kept, "primary_genre"),
         "artist": labels.frequent_vocabulary(kept, "artist", min_artist_rows),
     }
+    table = vocabulary_table(built).checkpoint(eager=True)
+    return {kind: table.where(F.col("kind") == kind).select("value", "idx") for kind in built}
 
 
 def gold_frames(silver: DataFrame, cap: int = STYLE_CAP, seed: int = SEED,
