@@ -101,12 +101,3 @@ def approx_distinct(column: str | Column, count_null: bool, lg_nominal_entries:
 def count_where(df: DataFrame, predicates: dict[str, Column]) -> DataFrame:
     """One row of conditional counts; a NULL predicate does not count."""
     return df.agg(*[F.count_if(p).cast("bigint").alias(n) for n, p in predicates.items()])
-
-
-def distribution_map(column: str, null_label: str = "null") -> Column:
-    """Aggregate for a (value -> rows) map; use on the output of ``value_counts``.
-
-    Map keys cannot be NULL, so a NULL value is reported under ``null_label``.
-    """
-    return F.map_from_entries(F.collect_list(F.struct(
-        F.coalesce(F.col(column), F.lit(null_label)), F.col("rows"))))

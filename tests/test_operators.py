@@ -376,3 +376,22 @@ def test_cap_prefilter_and_its_fallback_match_brute_force(spark, margin):
         members = sorted((r for r in draws if r["c"] == c), key=lambda r: (r["u"], r["k"]))[:200]
         want += [(r["k"], r["c"]) for r in members]
     assert got == sorted(want)
+
+
+def test_ivf_with_every_cell_probed_is_exact(spark, data_root):
+    emb = spark.read.parquet(os.path.join(data_root, "sf0.01", "embeddings.parquet"))
+    index = emb.select(F.format_string("%05d", "vec_id").alias("id"), F.col("embedding").alias("values"))
+    queries = emb.where(F.col("vec_id") < 30).select(F.col("vec_id").alias("request_id"),
+                                                     F.col("embedding").alias("query_vector"))
+    exact = {(r["request_id"], r["rank"]): r["id"] for r in retrieval.cosine_top_k(queries, index, k=4).collect()}
+    ivf = {(r["request_id"], r["rank"]): r["id"]
+           for r in retrieval.ivf_top_k(queries, index, k=4, lists=4, probes=4).collect()}
+    assert ivf == exact
+
+
+def test_split_and_tagged_union(spark):
+    df = spark.range(20000).select(F.col("id").cast("string").alias("k"))
+    counts = {r["split"]: r["count"] for r in sampling.stratified_split(df, "k").groupBy("split").count().collect()}
+    assert abs(counts["train"] / 20000 - 0.8) < 0.02 and abs(counts["val"] / 20000 - 0.1) < 0.01
+    tagged = sampling.union_tagged({"a": df.limit(3), "b": df.limit(2)})
+    assert sorted((r["split"], r["count"]) for r in tagged.groupBy("split").count().collect()) == [("a", 3), ("b", 2)]
