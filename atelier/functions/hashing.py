@@ -31,6 +31,6 @@ def uniform(seed, salt, *keys) -> Column:
 
 
 def uniform_sql(seed, salt: str, key_sql: str) -> str:
-    """The same draw as ``uniform`` written for DuckDB, for oracle queries."""
+    """The same draw as ``uniform`` written for DuckDB, for reference SQL in tests."""
     return (f"(('0x' || substr(md5('{seed}:{salt}:' || coalesce(cast({key_sql} as varchar), "
             f"chr(0) || 'null')), 1, 13))::UBIGINT::DOUBLE / {_SCALE!r})")
