@@ -286,9 +286,9 @@ def gold_label_split(spark: SparkSession, tables_dir: str) -> DataFrame:
         idx = f"{kind}_idx"
         storage.publish_csv(v.select(F.col("value").alias(kind), F.col("idx").alias(idx)),
                             f"{root}/exports/{kind}_vocabulary", run_id)
-    per_split = {r["split"]: r["rows"] for r in
-                 quality.value_counts(published, "split", "split").collect()}
-    log.info("gold rows per split: %s", per_split)
+    per_split = quality.value_counts(published, "split", "split")
+    storage.publish_json_rows(per_split.coalesce(1), f"{root}/reports/gold_split_counts", run_id)
+    log.info("gold rows per split: %s", {r["split"]: r["rows"] for r in per_split.collect()})
     return published
 
 
