@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", app_name: str = "atelier",
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**SQL_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
