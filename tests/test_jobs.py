@@ -154,3 +154,13 @@ def test_upsert_is_idempotent_on_real_batches(spark, sf01):
     once, _ = retrieval.apply_upserts(updates)
     twice, _ = retrieval.apply_upserts(updates, index=once)
     assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
+
+
+def test_layers_chain_through_published_versions(spark, sf01):
+    from atelier.plans import pipeline
+    layers = {r["layer"]: r for r in pipeline.run_layers(spark, sf01).collect()}
+    counts = {r["stage"]: r["rows"] for r in catalogue.layer_stage_counts(spark, sf01).collect()}
+    assert [layers[k]["rows"] for k in ("bronze", "silver", "gold")] == [counts["bronze"], counts["silver"],
+                                                                         counts["gold"]]
+    silver = spark.read.parquet(layers["silver"]["version"]).select(*catalogue.SILVER_COLUMNS)
+    assert silver.exceptAll(catalogue.silver_frame(catalogue.load_raw(spark, sf01))).count() == 0
