@@ -57,11 +57,7 @@ def silver_stages(raw: DataFrame) -> dict[str, DataFrame]:
     base = raw_columns(raw)
     included = clean.exclude_value(base, "subset", EXCLUDED_SUBSET)
     deduped = clean.dedup_by_key(included, "phash", TIE_BREAK)
-    parsed = deduped.withColumns({
-        "style": path_label("filename"),
-        "primary_genre": first_list_item("genre"),
-        "artist": normalize_whitespace("artist"),
-    })
+    parsed = clean.parse_labels(clean.with_style(deduped))
     silver = clean.conform(clean.filter_ranges(parsed, SIZE_BOUNDS), SILVER_COLUMNS)
     return {"excluded": included, "deduplicated": deduped, "silver": silver}
 

@@ -10,7 +10,6 @@ publishes one complete layer. Paths can be any Hadoop filesystem URI.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,15 +105,6 @@ def publish_json_rows(df: DataFrame, layer_path: str, run_id: str | None = None)
     return path
 
 
-def publish_document(spark: SparkSession, doc: dict, layer_path: str, run_id: str | None = None) -> str:
-    """Save one small JSON document (a report) as a new version; it is built from aggregates only."""
-    text = json.dumps(doc, sort_keys=True, default=str)
-    df = spark.createDataFrame([(text,)], "value string").coalesce(1)
-    path = f"{layer_path.rstrip('/')}/{_version_name(run_id or new_run_id())}"
-    df.write.mode("errorifexists").text(path)
-    return path
-
-
 def register_table(spark: SparkSession, name: str, path: str, source: str = "parquet") -> None:
     """Point a catalog table at a published layer version.
 
