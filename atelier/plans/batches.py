@@ -97,24 +97,29 @@ def mixup_frame(scored_rows: DataFrame, batches: DataFrame, alpha: float = MIXUP
     return mixed.withColumn("features", F.zip_with("x", "x_b", lambda a, c: (lam * a + (1 - lam) * c).cast("float")))
 
 
-def mixup_batches(spark: SparkSession, tables_dir: str, epoch: int = 0) -> DataFrame:
-    """Mixup of the training batches of one epoch, per run."""
+def _training_batches(rows: DataFrame, epoch: int | None) -> DataFrame:
+    b = assign_batches(rows).where(F.col("split") == "train")
+    return b if epoch is None else b.where(F.col("epoch") == epoch)
+
+
+def mixup_batches(spark: SparkSession, tables_dir: str, epoch: int | None = None) -> DataFrame:
+    """Mixup of every training batch of every epoch (or of one ``epoch``), per run."""
     rows = scored(spark, tables_dir)
-    batches = assign_batches(rows).where((F.col("split") == "train") & (F.col("epoch") == epoch))
+    batches = _training_batches(rows, epoch)
     out = mixup_frame(rows.where(F.col("split") == "train"), batches)
     return out.select("run_id", "epoch", "batch", "example_id", "partner_id", "lam", "features",
                       *[f"{t}_a" for t in CLASS_TASKS], "hidden_a",
                       *[f"{t}_b" for t in CLASS_TASKS], "hidden_b")
 
 
-def mixup_loss(spark: SparkSession, tables_dir: str, epoch: int = 0) -> DataFrame:
+def mixup_loss(spark: SparkSession, tables_dir: str, epoch: int | None = None) -> DataFrame:
     """Per batch: each loss component as ``lam*L(targets a) + (1-lam)*L(targets b)``, and the weighted total.
 
     The model outputs are the scored logits of each example; targets a are its
     own labels and targets b its partner's.
     """
     rows = scored(spark, tables_dir)
-    batches = assign_batches(rows).where((F.col("split") == "train") & (F.col("epoch") == epoch))
+    batches = _training_batches(rows, epoch)
     m = mixup_frame(rows.where(F.col("split") == "train"), batches)
     group = ["run_id", "epoch", "batch"]
     aggs = [F.first("lam").alias("lam"), F.count(F.lit(1)).cast("bigint").alias("rows")]
@@ -133,8 +138,8 @@ def mixup_loss(spark: SparkSession, tables_dir: str, epoch: int = 0) -> DataFram
     cols, total = [], None
     for name, weight in LOSS_WEIGHTS.items():
         if name == "heatmap":
-            a = F.col("_bce_a") / F.col("_px_a") + (1 - F.col("_dice_a"))
-            b = F.col("_bce_b") / F.col("_px_b") + (1 - F.col("_dice_b"))
+            a = F.try_divide(F.col("_bce_a"), F.col("_px_a")) + (1 - F.col("_dice_a"))
+            b = F.try_divide(F.col("_bce_b"), F.col("_px_b")) + (1 - F.col("_dice_b"))
         else:
             a, b = F.col(f"_{name}_a"), F.col(f"_{name}_b")
         mixed = lam * a + (1 - lam) * b

@@ -240,6 +240,7 @@ def test_chunk_lists_sort_before_spacing(spark):
 
 
 def test_upsert_replaces_and_rejects(spark):
+    # Made-up update batches: batch 3 repeats id 'a' and must be rejected whole.
     schema = "upsert_id long, batch_id long, sent_at timestamp, id string, text string"
     t0 = "2026-01-05 00:00:00"
     first = spark.sql(f"select 1L upsert_id, 1L batch_id, timestamp'{t0}' sent_at, 'a' id, 'a0' text "
