@@ -396,3 +396,17 @@ def test_split_and_tagged_union(spark):
     assert abs(counts["train"] / 20000 - 0.8) < 0.02 and abs(counts["val"] / 20000 - 0.1) < 0.01
     tagged = sampling.union_tagged({"a": df.limit(3), "b": df.limit(2)})
     assert sorted((r["split"], r["count"]) for r in tagged.groupBy("split").count().collect()) == [("a", 3), ("b", 2)]
+
+
+def test_stratified_sample_per_class_fractions(spark):
+    df = spark.range(30000).select(F.col("id").cast("string").alias("k"),
+                                   F.when(F.col("id") % 3 == 0, "a").when(F.col("id") % 3 == 1, "b")
+                                   .otherwise(None).alias("c"))
+    kept = sampling.stratified_sample(df, "c", {"a": 0.5, "b": 0.1, None: 1.0}, "k")
+    counts = {r["c"]: r["count"] for r in kept.groupBy("c").count().collect()}
+    n = 10000
+    assert abs(counts["a"] - 0.5 * n) < 4 * (n * 0.25) ** 0.5 + 1
+    assert abs(counts["b"] - 0.1 * n) < 4 * (n * 0.09) ** 0.5 + 1
+    assert counts[None] == n
+    again = sampling.stratified_sample(df.repartition(5), "c", {"a": 0.5, "b": 0.1, None: 1.0}, "k")
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, again.collect()))
