@@ -147,3 +147,19 @@ def test_augmentation_outputs(spark, data_root, epochs):
         assert img.shape == (224, 224, 3) and r["epoch"] in epochs
         if r["mask_target"] is not None:
             assert set(np.unique(kernels.decode_png(r["mask_target"]))) <= {0, 255}
+
+
+def test_decode_images_modes_and_examples(spark, sf01):
+    files = read_table(spark, sf01, "image_files")
+    rgb = images.decode_images(files).limit(5).collect()
+    grey = {r["path"]: r for r in images.decode_images(files, mode="L").collect()}
+    for r in rgb:
+        assert r["channels"] == 3 and len(r["pixels"]) == r["width"] * r["height"] * 3
+        assert grey[r["path"]]["channels"] == 1
+    pool = spark.createDataFrame(
+        [(s, n, f"{s}-{n}.jpg", 4, -1, 2) for s in ("train", "val", "test") for n in ("a", "b")],
+        "split string, phash string, filename string, style_idx int, artist_idx int, genre_idx int")
+    manifest = images.pair_manifest(pool, 10)
+    samples = manifest.select("id", F.lit(b"c").alias("composite"), F.lit(b"m").alias("mask_image"))
+    ex = images.build_examples(manifest, samples, split="train").collect()
+    assert len(ex) == 8 and all(e["targets"]["style"] == 4 and e["targets"]["hidden"] == 1.0 for e in ex)
