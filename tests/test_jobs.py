@@ -164,3 +164,21 @@ def test_layers_chain_through_published_versions(spark, sf01):
                                                                          counts["gold"]]
     silver = spark.read.parquet(layers["silver"]["version"]).select(*catalogue.SILVER_COLUMNS)
     assert silver.exceptAll(catalogue.silver_frame(catalogue.load_raw(spark, sf01))).count() == 0
+
+
+def test_compacted_stream_state_reads_the_same(spark, sf01):
+    root = tempfile.mkdtemp(prefix="compact-", dir="/tmp")
+    log = spark.read.parquet(os.path.join(sf01, "metric_log.parquet"))
+    halves = [log.where(F.col("log_id") % 2 == 0), log.where(F.col("log_id") % 2 == 1)]
+    for i, part in enumerate(halves):
+        part.coalesce(1).write.parquet(f"{root}/in/arrival-{i}")
+        jobs.start_epoch_losses(spark, f"{root}/in/*/*.parquet", f"{root}/out", f"{root}/ck",
+                                max_files=1).awaitTermination()
+        if i == 0:
+            assert jobs.compact_epoch_losses(spark, f"{root}/out") is not None
+    got = sorted(map(tuple, jobs.epoch_loss_table(spark, f"{root}/out").collect()), key=repr)
+    want = sorted(map(tuple, training.epoch_losses(spark, sf01).select(
+        "run_id", "phase", "epoch", "metric", "batches", "loss").collect()), key=repr)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:5] == w[:5] and (g[5] == w[5] or abs(g[5] - w[5]) < 1e-9)
