@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atelier.functions.hashing import uniform
+from atelier.operators.sequence import dense_position
 from atelier.session import raise_window_limit
 
 
@@ -75,13 +76,29 @@ def split_column(key: str, seed: int = 42, fractions: tuple[float, float, float]
 
 
 def stratified_split(df: DataFrame, key: str, seed: int = 42,
-                     fractions: tuple[float, float, float] = (0.8, 0.1, 0.1), out: str = "split") -> DataFrame:
-    """Assign train, val or test independently per row; one projection, no shuffle.
-
-    Every row of every class gets the same probabilities, so each class is split
-    in proportion.
+                     fractions: tuple[float, float, float] = (0.8, 0.1, 0.1), out: str = "split",
+                     by: str | None = None, exact: bool = False) -> DataFrame:
+    """Assign train, val or test.
+
+    By default each row draws independently (one projection, no shuffle), so
+    every class is split in proportion on average. With ``exact=True`` (and a
+    class column ``by``) rows are numbered within their class in draw order
+    and cut at ``floor(n * 0.8)`` and ``floor(n * 0.9)``, so every class gets
+    exactly its share.
     """
-    return df.withColumn(out, split_column(key, seed, fractions))
+    if not exact:
+        return df.withColumn(out, split_column(key, seed, fractions))
+    if by is None:
+        raise ValueError("exact splits need the class column 'by'")
+    drawn = df.withColumn("_u", uniform(seed, "split", key))
+    placed = dense_position(drawn, [by], ["_u", key], name="_pos")
+    sizes = placed.groupBy(F.col(by).alias("_by")).agg(F.count(F.lit(1)).alias("_n"))
+    joined = placed.join(sizes, placed[by].eqNullSafe(sizes["_by"]), "inner")
+    first = F.floor(F.col("_n") * fractions[0])
+    second = F.floor(F.col("_n") * (fractions[0] + fractions[1]))
+    name = (F.when(F.col("_pos") < first, F.lit("train")).when(F.col("_pos") < second, F.lit("val"))
+            .otherwise(F.lit("test")))
+    return joined.withColumn(out, name).drop("_u", "_pos", "_by", "_n")
 
 
 def remainder(df: DataFrame, taken: DataFrame) -> DataFrame:

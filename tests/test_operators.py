@@ -410,3 +410,15 @@ def test_stratified_sample_per_class_fractions(spark):
     assert counts[None] == n
     again = sampling.stratified_sample(df.repartition(5), "c", {"a": 0.5, "b": 0.1, None: 1.0}, "k")
     assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_exact_split_cuts_each_class_at_its_share(spark):
+    df = spark.range(1003).select(F.col("id").cast("string").alias("k"),
+                                  (F.col("id") % 3).cast("string").alias("c"))
+    out = sampling.stratified_split(df, "k", by="c", exact=True)
+    counts = {(r["c"], r["split"]): r["count"] for r in out.groupBy("c", "split").count().collect()}
+    for c, n in (("0", 335), ("1", 334), ("2", 334)):
+        assert counts[(c, "train")] == int(n * 0.8)
+        assert counts[(c, "val")] == int(n * 0.9) - int(n * 0.8)
+        assert counts[(c, "test")] == n - int(n * 0.9)
+    assert out.count() == 1003
