@@ -6,9 +6,9 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Session-level SQL settings the operators are tuned for. They are applied with
-# ``ensure_settings`` to any session handed to a job, never overriding a value
-# the cluster administrator set to something else.
+# Session-level SQL settings the operators are tuned for; ``build_session``
+# applies them. Spark's own defaults already enable adaptive execution, so jobs
+# also run correctly on a session built elsewhere.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -39,13 +39,6 @@ def build_session(master: str = "local[*]", app_name: str = "atelier",
     return spark
 
 
-def ensure_settings(spark: SparkSession) -> None:
-    """Apply ``SQL_DEFAULTS`` for keys the session leaves unset."""
-    for key, value in SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def raise_window_limit(spark: SparkSession, k: int) -> None:
     """Let Catalyst insert a partial per-group top-k before the shuffle for limits up to ``k``.
 
