@@ -422,3 +422,18 @@ def test_exact_split_cuts_each_class_at_its_share(spark):
         assert counts[(c, "val")] == int(n * 0.9) - int(n * 0.8)
         assert counts[(c, "test")] == n - int(n * 0.9)
     assert out.count() == 1003
+
+
+def test_fixed_formatting_matches_python(spark):
+    import random
+    from atelier.operators.formatting import fixed
+    rnd = random.Random(7)
+    values = [0.125, 0.675, 0.665, 1.005, -0.001, 0.0, 99.95, 1234.565, None]
+    values += [rnd.uniform(-1, 1) for _ in range(2000)] + [round(rnd.random(), 4) for _ in range(2000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select("x", fixed("x", 2).alias("a"), fixed("x", 1, scale=100.0, suffix="%").alias("b")).collect()
+    for r in rows:
+        if r["x"] is None:
+            assert r["a"] is None and r["b"] is None
+        else:
+            assert r["a"] == f"{r['x']:.2f}" and r["b"] == f"{r['x'] * 100:.1f}%"
