@@ -296,27 +296,31 @@ def encode_and_split(kept: DataFrame, vocab: dict[str, DataFrame], seed: int = S
 
 
 def stage_counts(raw: DataFrame, silver: DataFrame | None = None, gold: DataFrame | None = None) -> DataFrame:
-    """Rows remaining after each step, computed from aggregates only.
+    """Rows remaining after each step, from two aggregation passes.
 
-    Dedup leaves one row per distinct phash among included rows, so its count is
-    a distinct count; the Gold count is the sum of ``min(rows, cap)`` per style.
+    One pass over the raw rows gives the raw, included and deduplicated counts
+    (dedup leaves one row per distinct phash among included rows); one pass
+    over Silver gives the Silver count and the Gold count, which is the sum of
+    ``min(rows, cap)`` per style.
     """
-    stages = silver_stages(raw)
-    silver = silver if silver is not None else stages["silver"]
-    raw_n = raw.agg(F.count(F.lit(1)).alias("n"))
-    included_n = stages["excluded"].agg(F.count(F.lit(1)).alias("n"))
-    dedup_n = stages["excluded"].agg(quality.count_distinct_values("phash", True).alias("n"))
+    silver = silver if silver is not None else silver_frame(raw)
+    included = ~clean.excluded_rows("subset", EXCLUDED_SUBSET)
+    first = raw.agg(
+        F.count(F.lit(1)).cast("bigint").alias("raw"),
+        F.count_if(included).cast("bigint").alias("excluded"),
+        F.count_distinct(F.when(included, F.struct(F.col("phash").alias("v")))).cast("bigint").alias("deduplicated"))
     per_style = silver.groupBy("style").agg(F.count(F.lit(1)).alias("n"))
-    silver_n = per_style.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
-    gold_n = (gold.agg(F.count(F.lit(1)).alias("n")) if gold is not None else
-              per_style.agg(F.coalesce(F.sum(F.least(F.col("n"), F.lit(STYLE_CAP))), F.lit(0)).alias("n")))
-    parts = [("raw", raw_n), ("bronze", raw_n), ("excluded", included_n), ("deduplicated", dedup_n),
-             ("silver", silver_n), ("gold", gold_n)]
-    out = None
-    for name, frame in parts:
-        row = frame.select(F.lit(name).alias("stage"), F.col("n").cast("bigint").alias("rows"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    second = per_style.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("silver"),
+        F.coalesce(F.sum(F.least(F.col("n"), F.lit(STYLE_CAP))), F.lit(0)).cast("bigint").alias("gold"))
+    if gold is not None:
+        second = second.drop("gold").withColumn("_one", F.lit(1)).join(
+            gold.agg(F.count(F.lit(1)).cast("bigint").alias("gold")).withColumn("_one", F.lit(1)), "_one")
+    rows = first.withColumn("bronze", F.col("raw")).withColumn("_one", F.lit(1)).join(
+        second.withColumn("_one", F.lit(1)), "_one")
+    stages = ["raw", "bronze", "excluded", "deduplicated", "silver", "gold"]
+    return rows.select(F.explode(F.array(*[F.struct(F.lit(n).alias("stage"), F.col(n).alias("rows"))
+                                         for n in stages])).alias("s")).select("s.stage", "s.rows")
 
 
 # ---------------------------------------------------------------- queries over the raw catalogue
