@@ -33,13 +33,16 @@ def dense_position(df: DataFrame, group_cols: list[str], order_cols: list, name:
     Rows are range-partitioned and sorted; inside a partition a row's position is
     its monotonically increasing id minus the smallest id of its group there,
     and the counts of earlier partitions are added from a broadcast table.
+    The numbered rows are checkpointed (eagerly) so the counts and the rows
+    are read from the same materialised ids instead of recomputing the input.
     """
     n = _partitions(df, num_partitions)
     keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
     ranged = (df.repartitionByRange(n, *_sort_keys(keys))
               .sortWithinPartitions(*_sort_keys(keys))
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     sizes = ranged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
@@ -56,7 +59,8 @@ def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], val
     """
     n = _partitions(df, num_partitions)
     keys = [*group_cols, *order_cols]
-    ranged = df.repartitionByRange(n, *_sort_keys(keys)).withColumn("_pid", F.spark_partition_id())
+    ranged = (df.repartitionByRange(n, *_sort_keys(keys)).withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
     local_w = (Window.partitionBy("_pid", *group_cols).orderBy(*_sort_keys(order_cols))
                .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumns({f"_l_{v}": F.coalesce(F.sum(v).over(local_w), F.lit(0)) for v in value_cols})
