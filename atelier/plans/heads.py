@@ -93,13 +93,22 @@ def _log_loss_class(model: PipelineModel, cands: DataFrame) -> DataFrame:
     return per_row.where(F.col("_true").isNotNull()).agg(F.avg(lse - F.col("_true")).alias("loss"))
 
 
-def fit_all(train: DataFrame, params: dict) -> dict[str, PipelineModel]:
-    """Fit the three class heads and the hidden head on ``train``."""
+def trainable_tasks(train: DataFrame) -> list[str]:
+    """Tasks with at least one labelled training row (unknown artist labels do not count)."""
+    tasks = [t for t in CLASS_TASKS if not train.where(F.col(f"{t}_idx") != -1).isEmpty()]
+    return tasks + (["hidden"] if not train.isEmpty() else [])
+
+
+def fit_all(train: DataFrame, params: dict, tasks: list[str] | None = None) -> dict[str, PipelineModel]:
+    """Fit the class heads and the hidden head on ``train`` (only ``tasks`` when given)."""
+    tasks = tasks if tasks is not None else [*CLASS_TASKS, "hidden"]
     models = {}
     for task in CLASS_TASKS:
-        c = candidates(train, task).where(F.col("target") != -1)
-        models[task] = class_pipeline(params).fit(c)
-    models["hidden"] = hidden_pipeline(params).fit(hidden_frame(train))
+        if task in tasks:
+            c = candidates(train, task).where(F.col("target") != -1)
+            models[task] = class_pipeline(params).fit(c)
+    if "hidden" in tasks:
+        models["hidden"] = hidden_pipeline(params).fit(hidden_frame(train))
     return models
 
 
@@ -107,12 +116,21 @@ def test_report(models: dict[str, PipelineModel], test: DataFrame) -> DataFrame:
     """Rows and accuracy of each fitted head on ``test`` (unknown artist labels skipped)."""
     parts = []
     for task in CLASS_TASKS:
+        if task not in models:
+            continue
         preds = class_predictions(models[task], candidates(test, task).where(F.col("target") != -1))
         parts.append(preds.agg(F.lit(task).alias("task"), F.count(F.lit(1)).cast("bigint").alias("test_rows"),
                                F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("test_accuracy")))
+    if "hidden" not in models:
+        return _union(parts) if parts else test.sparkSession.createDataFrame(
+            [], "task string, test_rows bigint, test_accuracy double")
     hidden = models["hidden"].transform(hidden_frame(test))
     parts.append(hidden.agg(F.lit("hidden").alias("task"), F.count(F.lit(1)).cast("bigint").alias("test_rows"),
                             F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("test_accuracy")))
+    return _union(parts)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -124,7 +142,7 @@ def fit_heads(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = final_run_rows(spark, tables_dir).checkpoint(eager=True)
     train = rows.where(F.col("split").isin("train", "val"))
     test = rows.where(F.col("split") == "test")
-    models = fit_all(train, {})
+    models = fit_all(train, {}, trainable_tasks(train))
     root = f"{storage.output_root(spark)}/models/heads-{storage.new_run_id()}"
     for task, model in models.items():
         model.write().save(f"{root}/{task}")
@@ -144,10 +162,15 @@ def trial_settings(n: int = TRIALS, seed: int = SEED) -> list[dict]:
 
 
 def validation_loss(models: dict[str, PipelineModel], val: DataFrame) -> dict[str, float]:
-    losses = {}
+    """Validation log loss per task; NaN for a task without a fitted head or validation rows."""
+    losses = {t: float("nan") for t in (*CLASS_TASKS, "hidden")}
     for task in CLASS_TASKS:
+        if task not in models:
+            continue
         row = _log_loss_class(models[task], candidates(val, task).where(F.col("target") != -1)).first()
         losses[task] = row["loss"] if row and row["loss"] is not None else float("nan")
+    if "hidden" not in models:
+        return losses
     hidden = models["hidden"].transform(hidden_frame(val)).withColumn("_p", vector_to_array("probability")[1])
     eps = 1e-12
     row = hidden.agg(F.avg(-(F.col("label") * F.log(F.greatest(F.col("_p"), F.lit(eps)))
@@ -160,13 +183,15 @@ def tune_heads(spark: SparkSession, tables_dir: str, n_trials: int = TRIALS, par
     """Run the seeded trials (train on 'train', score 'val') and mark the lowest total validation loss.
 
     Trials run concurrently as independent Spark jobs from a small thread pool.
+    A task without labelled training rows gets no head and a NaN loss.
     """
     rows = final_run_rows(spark, tables_dir).checkpoint(eager=True)
     train = rows.where(F.col("split") == "train")
     val = rows.where(F.col("split") == "val")
+    tasks = trainable_tasks(train)
 
     def run(setting: dict) -> tuple:
-        models = fit_all(train, setting)
+        models = fit_all(train, setting, tasks)
         losses = validation_loss(models, val)
         finite = [v for v in losses.values() if not math.isnan(v)]
         total = sum(finite) if finite else float("nan")

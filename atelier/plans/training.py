@@ -76,10 +76,14 @@ def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _LOG = "SELECT DISTINCT ON (log_id) * FROM metric_log"
 
+# A value is usable when it is neither NULL nor NaN; NaN is recognised from its text
+# form because DuckDB's isnan() misses some stored NaN bit patterns.
+_USABLE = "value IS NOT NULL AND NOT (CAST(value AS VARCHAR) ILIKE '%nan%')"
+
 EPOCH_LOSSES_SQL = f"""
 SELECT run_id, phase, epoch, metric,
-       count(*) FILTER (WHERE value IS NOT NULL AND NOT isnan(value))::BIGINT AS batches,
-       avg(value) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS loss
+       count(*) FILTER (WHERE {_USABLE})::BIGINT AS batches,
+       avg(value) FILTER (WHERE {_USABLE}) AS loss
 FROM ({_LOG}) GROUP BY ALL"""
 
 EARLY_STOPPING_SQL = f"""
