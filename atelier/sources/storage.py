@@ -58,12 +58,14 @@ def list_versions(spark: SparkSession, layer_path: str) -> list[str]:
 
 
 def list_batch_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of ``batch=...`` folders under ``path`` (empty when it does not exist)."""
+    """Names of complete ``batch=...`` folders under ``path`` (those with ``_SUCCESS``)."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
+    jvm = spark.sparkContext._jvm
     return sorted(s.getPath().getName() for s in fs.listStatus(p)
-                  if s.isDirectory() and s.getPath().getName().startswith("batch="))
+                  if s.isDirectory() and s.getPath().getName().startswith("batch=")
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
 
 
 def latest_version(spark: SparkSession, layer_path: str) -> str | None:
