@@ -65,3 +65,28 @@ def test_draws_do_not_depend_on_partitioning(spark, parts):
     a = {r["k"]: r["u"] for r in base.select("k", uniform(42, "split", "k").alias("u")).collect()}
     b = {r["k"]: r["u"] for r in base.repartition(parts).select("k", uniform(42, "split", "k").alias("u")).collect()}
     assert a == b and all(0.0 <= v < 1.0 for v in a.values())
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 4), st.integers(0, 3)), min_size=1, max_size=25))
+def test_upserts_match_a_sequential_replay(spark, records):
+    import datetime as dt
+
+    from atelier.operators.retrieval import apply_upserts
+    # Made-up update log: (batch, id, sent minute); batches apply by earliest sent time, then batch id.
+    rows = [(i, b, dt.datetime(2026, 1, 5, 0, m), f"id{k}", f"text{i}") for i, (b, k, m) in enumerate(records)]
+    df = spark.createDataFrame(rows, "upsert_id long, batch_id long, sent_at timestamp, id string, text string")
+    final, _ = apply_upserts(df)
+    got = {r["id"]: r["text"] for r in final.collect()}
+    batches = {}
+    for r in rows:
+        batches.setdefault(r[1], []).append(r)
+    order = sorted(batches, key=lambda b: (min(r[2] for r in batches[b]), b))
+    index = {}
+    for b in order:
+        ids = [r[3] for r in batches[b]]
+        if len(ids) != len(set(ids)):
+            continue
+        for r in batches[b]:
+            index[r[3]] = r[4]
+    assert got == index
