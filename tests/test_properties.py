@@ -90,3 +90,18 @@ def test_upserts_match_a_sequential_replay(spark, records):
         for r in batches[b]:
             index[r[3]] = r[4]
     assert got == index
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 1), st.sampled_from([0.1, 0.2, 0.5, 0.7, 0.9])), min_size=1, max_size=40))
+def test_auc_matches_pairwise_count(spark, rows):
+    from atelier.operators.metrics import roc_auc
+    df = spark.createDataFrame([(1, float(t), s) for t, s in rows], "g int, t double, s double")
+    got = roc_auc(df, ["g"], "t", "s").first()["auc"]
+    pos = [s for t, s in rows if t == 1]
+    neg = [s for t, s in rows if t == 0]
+    if not pos or not neg:
+        assert got is None
+    else:
+        wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+        assert abs(got - wins / (len(pos) * len(neg))) < 1e-12
