@@ -20,13 +20,13 @@ from atelier.sources.tables import read_table
 PERCENT = 80
 SHINGLE = 2
 BANDS, ROWS = 36, 5  # a pair with 80 % in common shares no band once in a million times
-SKETCH_WORDS = 4
-# Differing bits that a pair with 80 % in common exceeds once in a million times; 55 is its mean.
-MAX_BITS = 98
+SAMPLES, SKETCH_WORDS = 512, 16
+# Differing bits that a pair with 80 % in common exceeds once in a million times; 169 is its mean.
+MAX_BITS = 235
 
 _RANDOM = np.random.default_rng(11)
-_XOR = _RANDOM.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
-_MULTIPLY = _RANDOM.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
+_XOR = _RANDOM.integers(0, 2**32, SAMPLES, dtype=np.uint32)
+_MULTIPLY = _RANDOM.integers(0, 2**32, SAMPLES, dtype=np.uint32) | np.uint32(1)
 
 
 class _WordHashes(dict):
@@ -66,8 +66,8 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     flat = np.concatenate(sets)
     flat = (flat >> np.uint64(32)).astype(np.uint32)
     starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]])
-    out = np.empty((len(sets), BANDS * ROWS), np.uint32)
-    for k in range(BANDS * ROWS):
+    out = np.empty((len(sets), SAMPLES), np.uint32)
+    for k in range(SAMPLES):
         out[:, k] = np.minimum.reduceat((flat ^ _XOR[k]) * _MULTIPLY[k], starts)
     return out
 
@@ -82,11 +82,11 @@ def _prints(texts: list[str | None]) -> list[list]:
         values = signatures([sets[i] for i in some]).astype(np.uint64)
         keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(some), 1))
         for r in range(ROWS):
-            keys = _mixed(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, r::ROWS] + np.uint64(1))
-        bit = _mixed(values + (np.arange(BANDS * ROWS, dtype=np.uint64) << np.uint64(32))) % np.uint64(64 * SKETCH_WORDS)
+            keys = _mixed(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, r:BANDS * ROWS:ROWS] + np.uint64(1))
+        bit = _mixed(values + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32))) % np.uint64(64 * SKETCH_WORDS)
         sketch = np.zeros((len(some), SKETCH_WORDS), np.uint64)
         rows = np.arange(len(some))
-        for k in range(BANDS * ROWS):
+        for k in range(SAMPLES):
             sketch[rows, bit[:, k] >> np.uint64(6)] ^= np.uint64(1) << (bit[:, k] & np.uint64(63))
         for i, a, b in zip(some, keys.view(np.int64), sketch.view(np.int64)):
             bands[i], sketches[i] = a, b
@@ -98,8 +98,9 @@ _FIELDS = [T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.
 
 
 def _alike(a: Column, b: Column) -> Column:
-    """Whether two sketches differ in few enough bits."""
-    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_WORDS)), F.lit(0)) <= MAX_BITS
+    """Whether two sets can be similar enough by their sizes, and their sketches differ in few enough bits."""
+    sizes = 100 * F.least(a["n"], b["n"]) >= PERCENT * F.greatest(a["n"], b["n"])
+    return sizes & (sum((F.bit_count(a["bits"][i].bitwiseXOR(b["bits"][i])) for i in range(SKETCH_WORDS)), F.lit(0)) <= MAX_BITS)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -125,7 +126,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     linked = prints.where("id IS NOT NULL AND digest IS NOT NULL")
     first = linked.groupBy("digest").agg(F.min("id").alias("first"))
     members = (linked.join(first.withColumnRenamed("digest", "_d"), (F.col("digest") == F.col("_d")) & (F.col("id") == F.col("first")))
-               .select("id", "bands", "sketch"))
+               .select("id", "bands", F.struct(F.col("n_shingles").alias("n"), F.col("sketch").alias("bits")).alias("sketch")))
     in_band = members.select("id", F.explode("bands").alias("band"))
     shared = in_band.groupBy("band").agg(F.min("id").alias("x"), F.max("id").alias("y"),
                                          F.min(F.xxhash64("id", "band")).alias("leader")).where("x != y")

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
+import struct
 import zlib
 from functools import lru_cache
 
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,16 +28,14 @@ from atelier.sources.tables import read_table
 MAX_TOKENS = 4096
 END_ID = 1
 RANK_BUCKET_ROWS = 100_000
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 1_000_000
 
 _PIECES = T.ArrayType(T.StructType([
     T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
     T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())]))
 
-# The vocabulary's own way to cut text into words.
-_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-# Latin text without special tokens can be cut and lower-cased here; the tokenizer normalises all other text itself.
-_OTHER = regex.compile("[\x1c-\x1fɐ-\U0010ffff]|<\\|")
+# Separators that Python takes for white space and the tokenizer may not.
+_CONTROL = re.compile("[\x1c-\x1f]")
 
 
 class WordTokenizer:
@@ -51,10 +50,11 @@ class WordTokenizer:
 
     @staticmethod
     def _bytes(ids: list[int]) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [None if _OTHER.search(t) else _TOKEN.findall(t.lower()) for t in texts]
+        # Tokens never span white space. Lower case first makes fewer distinct words; only a final sigma depends on its place.
+        words = [None if _CONTROL.search(t) else (t if "Σ" in t else t.lower()).split() for t in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
         new = list(set().union(*(w for w in words if w)).difference(self.known))
