@@ -103,13 +103,16 @@ def _alike(a: Column, b: Column) -> Column:
     return sizes & (sum((F.bit_count(a["bits"][i].bitwiseXOR(b["bits"][i])) for i in range(SKETCH_WORDS)), F.lit(0)) <= MAX_BITS)
 
 
+def _similar(a: Column, b: Column) -> Column:
+    """Whether the common part is at least 80 % of the union, which is both sizes less the common part."""
+    return (100 + PERCENT) * F.size(F.array_intersect(a, b)) >= PERCENT * (F.size(a) + F.size(b))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
-    common = F.size(F.array_intersect("sa", "sb"))
-    joined = pairs.join(a, "a").join(b, "b").select("a", "b", common.alias("n"), F.size("sa").alias("na"), F.size("sb").alias("nb"))
-    return joined.where(100 * F.col("n") >= PERCENT * (F.col("na") + F.col("nb") - F.col("n"))).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").where(_similar(F.col("sa"), F.col("sb"))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -156,11 +159,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     largest = (counts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("parts"))
                .where("parts > 1").select("band", F.col("top.component").alias("top")))
     open_ = saved(placed.join(largest, "band"), "open")
-    x, y = open_.where("component != top").alias("x"), open_.alias("y")
-    other = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.top")) | (F.col("x.id") < F.col("y.id")))
-    rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & other & _alike(F.col("x.sketch"), F.col("y.sketch")))
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-    part = saved(components(links.union(_confirmed(rest, sets))), "components")
+    # Sets are joined only to members with a likely partner, and pairs become rows only if their sets agree.
+    def partner(x: str, y: str) -> Column:
+        other = F.col(f"{x}.component") != F.col(f"{y}.component")
+        once = (F.col(f"{y}.component") == F.col(f"{y}.top")) | (F.col(f"{x}.id") < F.col(f"{y}.id"))
+        return (F.col(f"{x}.band") == F.col(f"{y}.band")) & other & once & _alike(F.col(f"{x}.sketch"), F.col(f"{y}.sketch"))
+
+    outside = open_.where("component != top")
+    with_set = lambda df, name: saved(df, "likely").join(sets, "id").alias(name)
+    x = with_set(outside.alias("x").join(open_.alias("y"), partner("x", "y"), "left_semi"), "x")
+    y = with_set(open_.alias("y").join(outside.alias("x"), partner("x", "y"), "left_semi"), "y")
+    rest = (x.join(y, partner("x", "y") & _similar(F.col("x.shingles"), F.col("y.shingles")))
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+    part = saved(components(links.union(rest)), "components")
 
     where = first.join(part, F.col("first") == F.col("node"), "left").select(
         F.col("digest").alias("_d"), F.coalesce("component", "first").alias("component_id"))
