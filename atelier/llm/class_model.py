@@ -138,8 +138,16 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
     learn = docs.where(training)
     counts = saved(_counted(learn, text, lambda codes: codes), "counts")
     size, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    top = counts.orderBy(F.desc("n"), "key").limit(SHARED).toArrow()  # at most 500,000 rows
-    top_codes, top_counts = _column(top, "key", np.uint64), _column(top, "n")
+    # The least count in eighths of a power of two that leaves at most 500,000 words.
+    level = F.floor(8 * F.log2("n"))
+    levels, least, taken = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect(), 1 << 40, 0
+    for found, number in levels:
+        if (taken := taken + number) > SHARED:
+            break
+        least = found
+    top = counts.where(level >= least).toArrow()
+    by_count = np.lexsort((_column(top, "key"), -_column(top, "n")))
+    top_codes, top_counts = _column(top, "key", np.uint64)[by_count], _column(top, "n")[by_count]
     words = top_codes[top_codes != END_CODE][:CLUSTERED]
     by_code = np.sort(words)
 

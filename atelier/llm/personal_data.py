@@ -188,8 +188,12 @@ class SkipChainField:
 
 def train_field(docs: DataFrame, text: str = "text") -> SkipChainField:
     """Fit the field on at most 4000 documents, chosen by a hash of their text, of at most 50,000 characters each."""
-    marked = docs.select(F.col(text).alias("text")).where(F.length("text") <= TRAIN_CHARS).where(F.col("text").rlike("[0-9@]"))
-    return SkipChainField([r[0] for r in marked.orderBy(F.xxhash64("text"), "text").limit(TRAIN_DOCS).collect()])
+    marked = (docs.select(F.col(text).alias("text")).where((F.length("text") <= TRAIN_CHARS) & F.col("text").rlike("[0-9@]"))
+              .withColumn("hash", F.xxhash64("text")))
+    # Only hashes are sorted, so that no task sends more than its share of the texts.
+    last = marked.select("hash").distinct().orderBy("hash").limit(TRAIN_DOCS).agg(F.max("hash")).first()[0]
+    chosen = marked.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).select("text") if last is not None else None
+    return SkipChainField(sorted(r[0] for r in chosen.collect()) if chosen else [])
 
 
 _SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.IntegerType()), T.StructField("start", T.LongType()),
