@@ -160,7 +160,7 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
     if len(words):
         found = _counted(learn, text, neighbours).toArrow()  # at most 4 million rows
         pairs[_column(found, "key")] = _column(found, "n")
-    pairs = pairs.reshape(len(words), -1)
+    pairs = pairs.reshape(len(words), len(words))
     order = np.searchsorted(by_code, words)
     classes = Classes(words, exchange(pairs[np.ix_(order, order)], CLASSES))
 
