@@ -31,14 +31,9 @@ def binary_cross_entropy(logit, target) -> Column:
 
 
 def mask_targets(mask) -> Column:
-    """1.0 where a mask byte over 255 exceeds 0.5 (a byte of 128 or more), else 0.0.
-
-    A byte is at least 128 exactly when its high hex digit is 8 or above.
-    """
-    hexed = F.hex(_col(mask))
+    """1.0 where a mask byte over 255 exceeds 0.5 (a byte of 128 or more), else 0.0."""
     n = F.length(_col(mask))
-    values = F.transform(F.sequence(F.lit(0), n - 1),
-                         lambda i: F.when(F.substring(hexed, i * 2 + 1, 1) >= F.lit("8"), F.lit(1.0))
+    values = F.transform(F.sequence(F.lit(1), n), lambda i: F.when(F.substring(_col(mask), i, 1) >= F.lit(b"\x80"), F.lit(1.0))
                          .otherwise(F.lit(0.0)).cast("float"))
     return F.when(n > 0, values).otherwise(F.array().cast("array<float>"))
 

@@ -93,6 +93,7 @@ def approx_distinct(column: str | Column, count_null: bool, lg_nominal_entries:
     """
     col = F.col(column) if isinstance(column, str) else column
     est = F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_nominal_entries)), F.lit(0))
+    est = est + F.coalesce(F.max((col.cast("string") == "").cast("int")), F.lit(0))  # sketches leave out empty text
     if count_null:
         est = est + F.max(col.isNull().cast("int"))
     return est.cast("bigint")

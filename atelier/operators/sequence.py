@@ -25,6 +25,14 @@ def _sort_keys(cols: list) -> list:
     return [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in cols]
 
 
+def _with_offsets(rows: DataFrame, offsets: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Attach each row's partition offset; NULL is a group like any other."""
+    keys = ["_pid", *group_cols]
+    renamed = offsets.withColumnsRenamed({k: f"_k{i}" for i, k in enumerate(keys)})
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    return rows.join(F.broadcast(renamed), same, "inner").drop(*[f"_k{i}" for i in range(len(keys))])
+
+
 def dense_position(df: DataFrame, group_cols: list[str], order_cols: list, name: str = "position",
                    num_partitions: int | None = None) -> DataFrame:
     """Add the 0-based position of each row within its group, by ``order_cols``.
@@ -46,7 +54,7 @@ def dense_position(df: DataFrame, group_cols: list[str], order_cols: list, name:
     sizes = ranged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    joined = ranged.join(F.broadcast(offsets), on=["_pid", *group_cols], how="inner")
+    joined = _with_offsets(ranged, offsets, group_cols)
     return (joined.withColumn(name, (F.col("_mid") - F.col("_first") + F.col("_offset")).cast("bigint"))
             .drop("_pid", "_mid", "_first", "_offset"))
 
@@ -68,7 +76,7 @@ def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], val
     earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *group_cols, *[
         F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
-    joined = local.join(F.broadcast(offsets), on=["_pid", *group_cols], how="inner")
+    joined = _with_offsets(local, offsets, group_cols)
     return (joined.withColumns({f"{prefix}{v}": F.col(f"_l_{v}") + F.col(f"_o_{v}") for v in value_cols})
             .drop("_pid", *[f"_l_{v}" for v in value_cols], *[f"_o_{v}" for v in value_cols]))
 

@@ -14,6 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from atelier.functions.text import first_list_item, normalize_whitespace, path_label
 from atelier.operators import clean, labels, quality, sampling
@@ -42,8 +43,10 @@ def load_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_columns(df: DataFrame) -> DataFrame:
-    """The nine declared raw columns, in order."""
-    return df.select(*RAW_COLUMNS)
+    """The nine declared raw columns, in order. A missing one is NULL, and values of another type are cast where they can be."""
+    types = {f.name: f.dataType for f in df.schema}
+    return df.select(*[(F.col(f.name) if types[f.name] == f.dataType else F.col(f.name).try_cast(f.dataType)).alias(f.name)
+                       if f.name in types else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA])
 
 
 def bronze_frame(raw: DataFrame, run_id: str, timestamp: str, source: str = SOURCE_DATASET) -> DataFrame:
@@ -118,13 +121,13 @@ def vocabulary_table(vocab: dict[str, DataFrame]) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, bronze: DataFrame, run_id: str, timestamp: str,
-                   source: str = SOURCE_DATASET) -> DataFrame:
-    """One nested row profiling the Bronze catalogue.
+                   delivered: T.StructType, source: str = SOURCE_DATASET) -> DataFrame:
+    """One nested row profiling the Bronze catalogue; ``delivered`` is the schema that the raw table came with.
 
     Scalars come from one aggregation pass; the style and subset distributions
     from two small group-bys. The schema check reads only metadata.
     """
-    check = quality.schema_diff(spark, bronze.select(*RAW_COLUMNS).schema, RAW_SCHEMA)
+    check = quality.schema_diff(spark, delivered, RAW_SCHEMA)
     content = RAW_COLUMNS + ["styles"]
     scalars = bronze.agg(
         F.count(F.lit(1)).cast("bigint").alias("record_count"),
@@ -150,10 +153,10 @@ def quality_report(spark: SparkSession, bronze: DataFrame, run_id: str, timestam
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.grouping_id().alias("_g")))
     label = F.when(F.col("_g") == 1, F.col("styles")).otherwise(F.col("subset"))
     dists = dist.agg(
-        F.map_from_entries(F.collect_list(F.when(F.col("_g") == 1, F.struct(
-            F.coalesce(label, F.lit("null")), F.col("rows"))))).alias("style_distribution"),
-        F.map_from_entries(F.collect_list(F.when(F.col("_g") == 2, F.struct(
-            F.coalesce(label, F.lit("null")), F.col("rows"))))).alias("subset_distribution"))
+        F.sort_array(F.collect_list(F.when(F.col("_g") == 1, F.struct(
+            label.alias("value"), F.col("rows"))))).alias("style_distribution"),
+        F.sort_array(F.collect_list(F.when(F.col("_g") == 2, F.struct(
+            label.alias("value"), F.col("rows"))))).alias("subset_distribution"))
     parts = [dists, check.select(F.struct("schema_valid", "missing_columns", "type_mismatches",
                                           "unexpected_columns").alias("schema_validation"))]
     row = scalars.withColumn("_one", F.lit(1))
@@ -192,7 +195,7 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = bronze_frame(raw, run_id, ts)
     path = storage.publish_parquet(bronze, f"{root}/bronze", run_id)
     published = spark.read.parquet(path)
-    report = quality_report(spark, published, run_id, ts)
+    report = quality_report(spark, published, run_id, ts, raw.schema)
     report_path = storage.publish_json_rows(report.coalesce(1), f"{root}/reports/bronze_quality", run_id)
     saved = spark.read.schema(report.schema).json(report_path).select(
         "schema_validation", "required_column_violations").first()
@@ -206,8 +209,8 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nested Bronze quality document for the raw catalogue (not written)."""
     run_id, ts = storage.new_run_id(), storage.utc_now_iso()
-    bronze = bronze_frame(load_raw(spark, tables_dir), run_id, ts)
-    return quality_report(spark, bronze, run_id, ts)
+    raw = load_raw(spark, tables_dir)
+    return quality_report(spark, bronze_frame(raw, run_id, ts), run_id, ts, raw.schema)
 
 
 def silver_clean(spark: SparkSession, tables_dir: str, table_name: str = "atelier_silver") -> DataFrame:

@@ -146,7 +146,7 @@ def evaluate_test_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = test_metrics_frame(spark, tables_dir)
     path = f"{storage.output_root(spark)}/metrics/v={storage.new_run_id()}"
     out.write.mode("errorifexists").partitionBy("run_id").json(path)
-    back = spark.read.schema(out.drop("run_id").schema).json(path)
+    back = spark.read.schema(out.schema).json(path)
     return back.select(*[F.col(c).cast(out.schema[c].dataType) for c in out.columns])
 
 

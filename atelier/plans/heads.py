@@ -193,8 +193,7 @@ def tune_heads(spark: SparkSession, tables_dir: str, n_trials: int = TRIALS, par
     def run(setting: dict) -> tuple:
         models = fit_all(train, setting, tasks)
         losses = validation_loss(models, val)
-        finite = [v for v in losses.values() if not math.isnan(v)]
-        total = sum(finite) if finite else float("nan")
+        total = sum(losses[t] for t in tasks) if tasks else float("nan")  # NaN if any head failed
         return (setting["trial"], float(setting["regParam"]), float(setting["elasticNetParam"]),
                 int(setting["maxIter"]), *[float(losses[t]) for t in (*CLASS_TASKS, "hidden")], float(total))
 

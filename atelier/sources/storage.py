@@ -27,8 +27,12 @@ def utc_now_iso() -> str:
 
 
 def output_root(spark: SparkSession, sub: str = "atelier") -> str:
-    """Shared folder for layers written by the jobs, under the session's checkpoint folder."""
-    return f"{ensure_checkpoint_dir(spark)}/{sub}"
+    """Shared folder for layers written by the jobs.
+
+    The setting ``spark.atelier.output.dir`` names it; without one it lies under
+    the checkpoint folder, and clearing that would delete the layers too.
+    """
+    return f"{(spark.conf.get('spark.atelier.output.dir', None) or ensure_checkpoint_dir(spark)).rstrip('/')}/{sub}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -92,11 +96,15 @@ def read_layer(spark: SparkSession, layer_path: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
-def publish_csv(df: DataFrame, layer_path: str, run_id: str | None = None) -> str:
-    """Export a headered CSV version; quotes inside values are doubled."""
+def publish_csv(df: DataFrame, layer_path: str, run_id: str | None = None, null_value: str = "") -> str:
+    """Export a headered CSV version; quotes inside values are doubled and spaces at their ends stay.
+
+    With a ``null_value`` that no text has, readers can tell NULL from empty text.
+    """
     path = f"{layer_path.rstrip('/')}/{_version_name(run_id or new_run_id())}"
     (df.write.mode("errorifexists").option("header", True).option("escape", '"')
-     .option("quoteAll", False).csv(path))
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("nullValue", null_value).option("quoteAll", False).csv(path))
     return path
 
 

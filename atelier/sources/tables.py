@@ -43,19 +43,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: str = "") -> DataFrame:
     """Read a headered CSV with a declared schema; doubled quotes escape quotes.
 
     Values that do not parse as the declared type become NULL (permissive mode),
     so a bad integer never fails the load; the audit counts such NULLs.
     """
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("multiLine", True).option("mode", "PERMISSIVE").csv(path))
+            .option("multiLine", True)
+            .option("nullValue", null_value).option("mode", "PERMISSIVE").csv(path))
 
 
-def read_manifest(spark: SparkSession, path: str, schema: T.StructType, split: str | None = None) -> DataFrame:
-    """Read a JSON manifest (JSON Lines or one array) and optionally keep one split."""
-    df = spark.read.schema(schema).option("multiLine", False).json(path)
+def read_manifest(spark: SparkSession, path: str, schema: T.StructType, split: str | None = None,
+                  array: bool = False) -> DataFrame:
+    """Read a manifest of JSON Lines, or of one JSON array per file with ``array``, and optionally keep one split."""
+    df = spark.read.schema(schema).option("multiLine", array).json(path)
     return df.where(df.split == split) if split is not None else df
 
 

@@ -25,7 +25,7 @@ def test_quality_report_agrees_with_single_audits(spark, sf01):
     nulls = {r["column"]: r["nulls"] for r in catalogue.required_null_counts(spark, sf01).collect()}
     assert dict(report["required_column_violations"]) == nulls
     styles = {r["style"]: r["rows"] for r in catalogue.style_distribution(spark, sf01).collect()}
-    assert dict(dq["style_distribution"]) == styles
+    assert {r["value"]: r["rows"] for r in dq["style_distribution"]} == styles
     assert report["schema_validation"]["schema_valid"]
 
 
