@@ -185,15 +185,19 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
 
     def work(texts: list[str | None]) -> list[list]:
         classes, step, codes, counts = shared.value
-        out = []
-        for text in texts:
-            own = token_codes(text)
-            c = classes.of(own)
-            moves = float(step[np.append(_END, c[:-1]), c].sum())
-            at = np.minimum(np.searchsorted(codes, own), max(0, len(codes) - 1))
-            known = codes[at] == own if len(codes) else np.zeros(len(own), bool)
-            rest = own[:0] if complete else own[~known]
-            out.append((len(own), int(known.sum()), float(np.log10(counts[at[known]] + 1).sum()), moves, rest.view(np.int64)))
+        own = [token_codes(t) for t in texts]
+        distinct, back = np.unique(np.concatenate(own), return_inverse=True)  # sorted words are looked up much faster
+        at = np.minimum(np.searchsorted(codes, distinct), max(0, len(codes) - 1))
+        found = codes[at] == distinct if len(codes) else np.zeros(len(distinct), bool)
+        value = np.zeros(len(distinct))
+        value[found] = np.log10(counts[at[found]] + 1)
+        class_, out, end = classes.of(distinct), [], 0
+        for tokens in own:
+            end += len(tokens)
+            i = back[end - len(tokens):end]
+            c, known = class_[i], found[i]
+            rest = tokens[:0] if complete else tokens[~known]
+            out.append((len(tokens), int(known.sum()), float(value[i].sum()), float(step[np.append(_END, c[:-1]), c].sum()), rest.view(np.int64)))
         return [list(x) for x in zip(*out)]
 
     fields = [T.StructField("n_tokens", T.LongType()), T.StructField("known", T.LongType()), T.StructField("words", T.DoubleType()),
