@@ -125,6 +125,6 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their columns unchanged."""
-    judged = judge(docs, learn_thresholds(docs))
-    # One expression: Spark would push parts of a conjunction below the counts and count twice.
-    return judged.where(F.coalesce(F.col("kept"), F.lit(False))).select("doc.*")
+    # Written first: Spark would push the verdict below the counts and count again for every word.
+    judged = saved(judge(docs, learn_thresholds(docs)).select("doc", "kept"), "judged")
+    return judged.where("kept").select("doc.*")
