@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from atelier.operators import retrieval
-from atelier.operators.runs import epoch_means
+from atelier.operators.runs import early_stop, epoch_means
 from atelier.plans import catalogue, evaluation, heads, images, training
 from atelier.plans import retrieval as rplan
 from atelier.sources.tables import RAW_COLUMNS
@@ -78,6 +79,27 @@ def test_streamed_epoch_losses_survive_restart(spark):
     assert got == want == {0: (2, 2.0), 1: (1, 2.0)}
 
 
+@pytest.mark.parametrize("cuts", [[], [8], [4, 8, 9, 12]])
+def test_alerts_wait_for_late_losses(spark, cuts):
+    # Made-up losses in order of arrival: run 1 stops at epoch 2; run 2 seems to, until a late loss of epoch 2 arrives.
+    day = "2026-01-0{} 00:00:00"
+    log = [(1, e, v, 1, 1) for e, v in enumerate([1.0, 2.0, 2.0, 0.5])] + [(2, e, v, 1, 1) for e, v in enumerate([1.0, 2.0, 3.0, 0.8])]
+    log += [(2, 2, -3.0, 1, 2), (2, 4, 0.7, 2, 2), (3, 0, 1.0, 4, 4), (3, 1, 1.0, 4, 4), (3, 2, 1.0, 4, 4)]
+    rows = [(i, run, "val", e, i, 32, "total", v, day.format(a), day.format(b)) for i, (run, e, v, a, b) in enumerate(log)]
+    df = spark.createDataFrame(rows, "log_id long, run_id long, phase string, epoch int, batch int, batch_size int, metric string, "
+                                     "value double, logged_at string, received_at string")
+    df = df.withColumns({c: F.col(c).cast("timestamp") for c in ("logged_at", "received_at")})
+    root = tempfile.mkdtemp(prefix="alerts-", dir="/tmp")
+    for a, b in zip([0, *cuts], [*cuts, len(rows)]):
+        df.where(F.col("log_id").between(a, b - 1)).write.parquet(f"{root}/in/arrival-{a}")
+        jobs.start_epoch_losses(spark, f"{root}/in/*/*.parquet", f"{root}/out", f"{root}/ck").awaitTermination()
+        jobs.raise_alerts(spark, f"{root}/out", patience=2)
+    assert [r.run_id for r in jobs.alert_table(spark, f"{root}/out").orderBy("run_id").collect()] == [1, 2]  # run 3 isn't settled yet
+    jobs.raise_alerts(spark, f"{root}/out", patience=2, settle=None)
+    want = early_stop(epoch_means(df), 2).where("stop_epoch IS NOT NULL").select("run_id", "stop_epoch", "best_epoch", "best_loss")
+    assert sorted(jobs.alert_table(spark, f"{root}/out").collect()) == sorted(want.collect()) and want.count() == 3
+
+
 def test_streamed_ingest_appends_each_row_once(spark, sf01):
     raw = catalogue.load_raw(spark, sf01).limit(300).checkpoint(eager=True)
     root = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
