@@ -7,8 +7,6 @@ plan is recomputed.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,36 +15,29 @@ from atelier.operators.sequence import dense_position
 from atelier.session import raise_window_limit
 
 
-def cap_per_class(df: DataFrame, by: str, key: str, cap: int = 3000, seed: int = 42,
-                  salt: str = "cap", margin: float = 10.0) -> DataFrame:
+# Draws are counted in this many equal steps per class.
+DRAW_STEPS = 4096
+
+
+def cap_per_class(df: DataFrame, by: str, key: str, cap: int = 3000, seed: int = 42, salt: str = "cap") -> DataFrame:
     """Keep a uniform random ``min(n, cap)`` rows of each class; small classes keep all rows.
 
-    The kept rows are those with the ``cap`` smallest draws ``u`` per class.
-    To avoid sorting every row of a large class, a class with ``n > cap`` rows
-    first drops rows with ``u >= t = (cap + margin*sqrt(cap)) / n``; about
-    ``cap + margin*sqrt(cap)`` rows survive, and the cap smallest draws are
-    among them unless fewer than ``cap`` survive (a ``margin``-sigma event).
-    Such a class is redone from all its rows, so the result is always exact.
-    The final ``row_number() <= cap`` lets Catalyst insert a partial per-class
-    top-k before the shuffle as well.
+    The kept rows are those with the ``cap`` smallest draws per class. Counting
+    the draws of each class in equal steps tells at which step the cap is
+    reached. Rows beyond it are dropped before anything is sorted, so a large
+    class sends about ``cap`` rows and one step's share to the final window.
     """
     raise_window_limit(df.sparkSession, cap)
-    u = uniform(seed, salt, key)
-    marked = df.withColumn("_u", u)
-    big = df.groupBy(F.col(by).alias("_by")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > cap)
-    thresholds = big.select("_by", F.least(F.lit(1.0), F.lit(cap + margin * math.sqrt(cap)) / F.col("_n"))
-                            .alias("_t"))
-    joined = marked.join(thresholds, marked[by].eqNullSafe(thresholds["_by"]), "left")
-    fast = joined.where(F.col("_u") < F.coalesce(F.col("_t"), F.lit(1.0)))
-    survivors = fast.where(F.col("_t").isNotNull()).groupBy(F.col("_by").alias("_sb")).agg(
-        F.count(F.lit(1)).alias("_k"))
-    short = (thresholds.join(survivors, thresholds["_by"].eqNullSafe(survivors["_sb"]), "left")
-             .where(F.coalesce(F.col("_k"), F.lit(0)) < cap).select(F.col("_by").alias("_short")))
-    fast = fast.join(short, fast["_by"].eqNullSafe(short["_short"]), "left_anti")
-    redo = joined.join(short, joined["_by"].eqNullSafe(short["_short"]), "left_semi")
-    candidates = fast.unionByName(redo).drop("_by", "_t")
+    drawn = df.withColumn("_u", uniform(seed, salt, key))
+    step = F.floor(F.col("_u") * DRAW_STEPS)
+    counts = drawn.groupBy(F.col(by).alias("_by"), step.alias("_step")).agg(F.count(F.lit(1)).alias("_n"))
+    so_far = F.sum("_n").over(Window.partitionBy("_by").orderBy("_step"))  # at most DRAW_STEPS rows per class
+    last = (counts.withColumn("_n", so_far).where(F.col("_n") >= cap)
+            .groupBy("_by").agg(F.min("_step").alias("_last")))
+    near = (drawn.join(last, F.col(by).eqNullSafe(F.col("_by")), "left")
+            .where(F.col("_last").isNull() | (step <= F.col("_last"))).drop("_by", "_last"))
     w = Window.partitionBy(by).orderBy(F.col("_u").asc(), F.col(key).asc_nulls_first())
-    return candidates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap).drop("_rn", "_u")
+    return near.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap).drop("_rn", "_u")
 
 
 def stratified_sample(df: DataFrame, by: str, fractions: dict | float, key: str, seed: int = 42,

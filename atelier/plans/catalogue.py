@@ -72,9 +72,8 @@ def silver_frame(raw: DataFrame) -> DataFrame:
 def capped_frame(silver: DataFrame, cap: int = STYLE_CAP, seed: int = SEED) -> DataFrame:
     """Per style, a uniform random ``min(n, cap)`` of the Silver rows (keyed by phash).
 
-    The cap reads its input several times (class sizes, the prefilter and its
-    check), so the Silver plan is checkpointed first rather than deduplicated
-    again for every read. Jobs reading a published Silver layer can call
+    The cap reads its input twice (draw counts, then rows), so the Silver plan
+    is checkpointed first rather than deduplicated again. Jobs reading a published Silver layer can call
     ``sampling.cap_per_class`` on the scan directly.
     """
     return sampling.cap_per_class(silver.checkpoint(eager=True), "style", "phash", cap, seed, salt="cap")

@@ -364,17 +364,17 @@ def test_image_folder_reads_like_the_table(spark, tmp_path):
     assert kernels.probe(rows["images/Style_A/a.jpg"]["content"]) == (4, 3, 3, "png")
 
 
-@pytest.mark.parametrize("margin", [10.0, -20.0])
-def test_cap_prefilter_and_its_fallback_match_brute_force(spark, margin):
+@pytest.mark.parametrize("cap", [1, 200, 750, 2000])
+def test_cap_matches_brute_force(spark, cap):
     from atelier.functions.hashing import uniform
     df = spark.range(3000).select(F.col("id").cast("string").alias("k"),
                                   (F.col("id") % 4).cast("string").alias("c"))
     df = df.unionByName(spark.createDataFrame([("x", None)], "k string, c string"))
-    got = sorted(tuple(r) for r in sampling.cap_per_class(df, "c", "k", cap=200, margin=margin).collect())
+    got = sorted(tuple(r) for r in sampling.cap_per_class(df, "c", "k", cap=cap).collect())
     draws = df.withColumn("u", uniform(42, "cap", "k")).collect()
     want = []
     for c in {r["c"] for r in draws}:
-        members = sorted((r for r in draws if r["c"] == c), key=lambda r: (r["u"], r["k"]))[:200]
+        members = sorted((r for r in draws if r["c"] == c), key=lambda r: (r["u"], r["k"]))[:cap]
         want += [(r["k"], r["c"]) for r in members]
     assert got == sorted(want)
 
