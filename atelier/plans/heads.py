@@ -1,13 +1,13 @@
 """Classifier heads fitted on the logits of a scored run, and a seeded search over their settings.
 
-Each class task is fitted as a ranking head: every (example, class) pair is a
-candidate row described by the class's own logit, its log-softmax and whether
-it is the row's largest, and one binary logistic regression scores candidates;
-the prediction is the best-scoring class. The weights are shared across
-classes, so classes that never appear in training can still be predicted, and
-the number of candidate rows grows linearly with the data. The hidden task is
-a plain binary logistic regression on the whole shared feature vector.
-Everything is Spark ML; only fitted coefficients reach the driver.
+All heads read one shared vector: the logits of every task, joined. A class head
+scores each class of its task by the class's own weights on that vector plus a
+weight on the class's own logit that all classes share. Regularisation keeps the
+own weights small where there are few examples, so classes that never appear in
+training can still be predicted. Each (example, class) pair is one row of a binary
+logistic regression, and the best-scoring class is the prediction. The hidden
+head is a plain logistic regression on the vector. Everything is Spark ML; only
+fitted coefficients reach the driver.
 """
 
 from __future__ import annotations
@@ -17,12 +17,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from atelier.functions.arrays import log_softmax_terms
 from atelier.plans.batches import features_column
 from atelier.plans.evaluation import CLASS_TASKS, scored
 from atelier.sources import storage
@@ -30,7 +29,9 @@ from atelier.sources.tables import read_table
 
 TRIALS = 20
 SEED = 42
-DEFAULTS = {"regParam": 0.01, "elasticNetParam": 0.0, "maxIter": 100}
+# Size of the vector beside the class's own logit: the smaller, the more examples a class needs to depart from that.
+OWN_SCALE = 0.1
+DEFAULTS = {"regParam": 0.01, "elasticNetParam": 0.0, "maxIter": 40}
 
 
 def final_run_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,28 +42,26 @@ def final_run_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candidates(rows: DataFrame, task: str) -> DataFrame:
-    """One row per (example, class) with the class's own-logit features and a 0/1 label."""
-    logits = F.col(f"{task}_logits")
-    _, lse = log_softmax_terms(logits)
-    base = rows.select("example_id", "split", F.col(f"{task}_idx").alias("target"), logits.alias("_l"),
-                       lse.alias("_lse"), F.array_max(logits).alias("_max"))
-    c = base.select("example_id", "split", "target", "_lse", "_max", F.posexplode("_l").alias("cls", "logit"))
-    return c.select("example_id", "split", "target", "cls",
-                    F.col("logit").cast("double").alias("logit"),
-                    (F.col("logit") - F.col("_lse")).alias("log_prob"),
-                    (F.col("logit") == F.col("_max")).cast("double").alias("is_max"),
-                    (F.col("cls") == F.col("target")).cast("double").alias("label"))
-
-
-def _lr(params: dict) -> LogisticRegression:
+    """One row per (example, class) with the shared vector, the class's own logit and a 0/1 label."""
+    base = rows.select("example_id", "split", F.col(f"{task}_idx").alias("target"),
+                       array_to_vector(F.transform(features_column(), lambda x: x * OWN_SCALE)).alias("vector"),
+                       F.posexplode(f"{task}_logits").alias("cls", "logit"))
+    return base.withColumns({"logit": F.col("logit").cast("double"),
+                             "label": (F.col("cls") == F.col("target")).cast("double")})
+
+
+def _lr(params: dict, standardization: bool = True) -> LogisticRegression:
     p = {**DEFAULTS, **params}
     return LogisticRegression(featuresCol="features", labelCol="label", regParam=p["regParam"],
-                              elasticNetParam=p["elasticNetParam"], maxIter=int(p["maxIter"]), standardization=True)
+                              elasticNetParam=p["elasticNetParam"], maxIter=int(p["maxIter"]), standardization=standardization)
 
 
 def class_pipeline(params: dict) -> Pipeline:
-    return Pipeline(stages=[VectorAssembler(inputCols=["logit", "log_prob", "is_max"], outputCol="features"),
-                            _lr(params)])
+    return Pipeline(stages=[OneHotEncoder(inputCol="cls", outputCol="class", dropLast=False, handleInvalid="keep"),
+                            VectorAssembler(inputCols=["vector"], outputCol="shared"),  # names the vector's parts
+                            Interaction(inputCols=["class", "shared"], outputCol="own"),
+                            VectorAssembler(inputCols=["own", "logit"], outputCol="features"),
+                            _lr(params, standardization=False)])  # which would favour the rare classes' weights
 
 
 def hidden_frame(rows: DataFrame) -> DataFrame:
@@ -183,15 +182,18 @@ def tune_heads(spark: SparkSession, tables_dir: str, n_trials: int = TRIALS, par
     """Run the seeded trials (train on 'train', score 'val') and mark the lowest total validation loss.
 
     Trials run concurrently as independent Spark jobs from a small thread pool.
-    A task without labelled training rows gets no head and a NaN loss.
+    A task without labelled training rows gets no head and a NaN loss. The
+    winner's heads are saved under ``models/tuned-heads-<run>``.
     """
     rows = final_run_rows(spark, tables_dir).checkpoint(eager=True)
     train = rows.where(F.col("split") == "train")
     val = rows.where(F.col("split") == "val")
     tasks = trainable_tasks(train)
 
+    fitted: dict[int, dict[str, PipelineModel]] = {}
+
     def run(setting: dict) -> tuple:
-        models = fit_all(train, setting, tasks)
+        models = fitted[setting["trial"]] = fit_all(train, setting, tasks)
         losses = validation_loss(models, val)
         total = sum(losses[t] for t in tasks) if tasks else float("nan")  # NaN if any head failed
         return (setting["trial"], float(setting["regParam"]), float(setting["elasticNetParam"]),
@@ -203,4 +205,7 @@ def tune_heads(spark: SparkSession, tables_dir: str, n_trials: int = TRIALS, par
               "artist_loss double, genre_loss double, hidden_loss double, val_loss double")
     scored_trials = [r for r in results if not math.isnan(r[-1])]
     best = min(scored_trials, key=lambda r: (r[-1], r[0]))[0] if scored_trials else -1
+    root = f"{storage.output_root(spark)}/models/tuned-heads-{storage.new_run_id()}"
+    for task, model in fitted.get(best, {}).items():
+        model.write().save(f"{root}/{task}")
     return spark.createDataFrame(results, schema).withColumn("best", F.col("trial") == F.lit(best))
