@@ -86,9 +86,14 @@ def prediction_records_frame(predictions: DataFrame, vocab: DataFrame) -> DataFr
 
 
 def prediction_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prediction records of every scored example, named with the Gold vocabularies."""
-    vocab = catalogue.gold_vocabularies(spark, tables_dir)
-    return prediction_records_frame(with_predictions(scored(spark, tables_dir)), vocab)
+    """Prediction records of every scored example, named with the Gold vocabularies.
+
+    The vocabularies are published first. Spark then knows their size and need
+    not shuffle the examples by class when that is small.
+    """
+    path = storage.publish_parquet(catalogue.gold_vocabularies(spark, tables_dir), f"{storage.output_root(spark)}/vocabularies")
+    return prediction_records_frame(with_predictions(scored(spark, tables_dir)), spark.read.parquet(path))
+
 
 def accuracy_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of every task per run and split."""
