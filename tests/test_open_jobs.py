@@ -142,6 +142,7 @@ def test_annotation_keeps_every_request(spark, sf01):
 @pytest.mark.parametrize("epochs", [(0, 1)])
 def test_augmentation_outputs(spark, data_root, epochs):
     out = images.augment_training_images(spark, f"{data_root}/sf0.1", epochs=epochs).collect()
+    assert out and {r["epoch"] for r in out} == set(epochs)
     for r in out:
         img = kernels.decode_png(r["image"])
         assert img.shape == (224, 224, 3) and r["epoch"] in epochs
