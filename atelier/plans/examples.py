@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atelier.operators import images as kernels
-from atelier.plans.images import SIZE, SPLITS, probe_image
+from atelier.plans.images import SIZE, SPLITS, probe_udf
 from atelier.sources import storage
 from atelier.sources.tables import read_table
 
@@ -57,7 +57,7 @@ def _file(folder: str, name: str) -> F.Column:
 
 def checked_entries(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Entries with the paths of their files and ``reason``, which is NULL for complete ones."""
-    probed = files.select("path", F.coalesce(probe_image("content")["format"], F.lit("")).alias("format"))
+    probed = files.select("path", F.coalesce(probe_udf()("content")["format"], F.lit("")).alias("format"))
     composite = probed.select(F.col("path").alias("composite_path"), F.col("format").alias("_composite"))
     mask = probed.select(F.col("path").alias("mask_path"), F.col("format").alias("_mask"))
     named = entries.withColumns({"composite_path": _file("composite", "filename"), "mask_path": _file("mask", "mask")})
