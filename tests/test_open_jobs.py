@@ -96,6 +96,15 @@ def test_mixup_mixes_with_batch_weight(spark, sf01):
 def test_mixup_loss_has_a_total_per_batch(spark, sf01):
     rows = batches.mixup_loss(spark, sf01).collect()
     assert rows and all(r["total"] is not None and r["rows"] > 0 for r in rows)
+    # The hidden-layer part again, row by row: each batch weighs its own targets by lam and its partners' by the rest.
+    scored = {(r["run_id"], r["example_id"]): r for r in evaluation.scored(spark, sf01).collect()}
+    parts: dict = {}
+    for m in batches.mixup_batches(spark, sf01).select("run_id", "epoch", "batch", "example_id", "lam", "hidden_a", "hidden_b").collect():
+        x = scored[(m["run_id"], m["example_id"])]["hidden_logit"]
+        loss = [np.logaddexp(0, x) - x * m[side] for side in ("hidden_a", "hidden_b")]
+        parts.setdefault((m["run_id"], m["epoch"], m["batch"]), []).append(m["lam"] * loss[0] + (1 - m["lam"]) * loss[1])
+    for r in rows:
+        assert abs(r["hidden"] - np.mean(parts[(r["run_id"], r["epoch"], r["batch"])])) < 1e-6
 
 
 def test_tuning_marks_one_best_trial(spark, sf01):
