@@ -19,8 +19,10 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # A ratio is an outlier beyond the upper quartile plus this many quartile ranges ...
 FENCE = 6.0
-# ... and never below these values, so that a very uniform group keeps its slightly different documents.
-FLOORS = {"symbols_per_word": 0.2, "chars_per_word": 15.0, "dup_line_share": 0.5}
+# ... where that range counts as at least this share of the median, and as at least the value given for the ratio. So a very
+# uniform group keeps its slightly different documents, also where most have no symbols or repeated lines and the range is 0.
+MIN_SPREAD = 0.02
+SPREADS = {"symbols_per_word": 1 / 30, "chars_per_word": 0.0, "dup_line_share": 1 / 12}
 MIN_GROUP = 200
 
 
@@ -71,7 +73,7 @@ def learn_thresholds(docs: DataFrame, text: str = "text", groups: tuple[str, str
     """
     measured = _measured(docs, text, repeats=False)
     lang, source = (F.col("doc")[g].cast("string") for g in groups)
-    names = list(FLOORS)
+    names = list(SPREADS)
     fine = saved(measured.groupBy(lang.alias("lang"), source.alias("source")).agg(
         F.count("symbols_per_word").alias("n"), *[F.kll_sketch_agg_double(r).alias(r) for r in names]), "sketches")
     filled = fine.where("n > 0")
@@ -82,8 +84,9 @@ def learn_thresholds(docs: DataFrame, text: str = "text", groups: tuple[str, str
     def limits(df: DataFrame, level: str) -> DataFrame:
         out = [F.col("n").alias(f"n_{level}")]
         for r in names:
-            q = [F.kll_sketch_get_quantile_double(F.col(r), F.lit(p)) for p in (0.25, 0.75)]
-            out.append(F.when(F.col("n") > 0, F.greatest(q[1] + FENCE * (q[1] - q[0]), F.lit(FLOORS[r]))).alias(f"{level}_{r}"))
+            low, middle, high = (F.kll_sketch_get_quantile_double(F.col(r), F.lit(p)) for p in (0.25, 0.5, 0.75))
+            spread = F.greatest(high - low, MIN_SPREAD * middle, F.lit(SPREADS[r]))
+            out.append(F.when(F.col("n") > 0, high + FENCE * spread).alias(f"{level}_{r}"))
         return df.select(*[c for c in ("lang", "source") if c in df.columns], *out)
 
     own, wide, all_ = limits(fine, "own"), limits(by_lang, "lang"), limits(overall, "all")
@@ -105,15 +108,15 @@ def judge(docs: DataFrame, thresholds: DataFrame, text: str = "text",
     """
     measured = _measured(docs, text, repeats=True)
     limits = thresholds.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-                               *[f"max_{r}" for r in FLOORS])
+                               *[f"max_{r}" for r in SPREADS])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     outlier = F.lit(False)
-    for r in FLOORS:
+    for r in SPREADS:
         outlier = outlier | F.coalesce(F.col(r) > F.col(f"max_{r}"), F.lit(False))
     joined = measured.join(limits, F.col("doc")[groups[0]].cast("string").eqNullSafe(F.col("_lang"))
                            & F.col("doc")[groups[1]].cast("string").eqNullSafe(F.col("_source")), "left")
     return joined.select("doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         failed.alias("base_failed"), (~failed & ~outlier).alias("kept"), *FLOORS)
+                         failed.alias("base_failed"), (~failed & ~outlier).alias("kept"), *SPREADS)
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

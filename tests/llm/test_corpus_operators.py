@@ -94,6 +94,19 @@ def test_quality_counts(docs, no_docs):
     assert quality.keep_good(no_docs).count() == 0
 
 
+def test_quality_limits_follow_the_group(spark):
+    # Made-up texts: one source writes short words, the other long ones.
+    def text(seed, low, high):
+        r = random.Random(seed)
+        return " ".join("".join(r.choice("aeioulnrst") for _ in range(r.randint(low, high))) for _ in range(60))
+
+    rows = [(i, text(i, *size), "en", source) for source, size in (("short", (3, 6)), ("long", (5, 13))) for i in range(220)]
+    rows += [(999, text(999, 8, 10), "en", source) for source in ("short", "long")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {(r.doc_id, r.source) for r in quality.keep_good(df).collect()}
+    assert (999, "long") in kept and (999, "short") not in kept and len(kept) == 441
+
+
 def test_index_finds_all_occurrences():
     seq = np.random.default_rng(0).integers(0, 4, 500)
     index, phrases = FMIndex(seq, 4), np.array([[1, 2, 3], [2, 2, 0], [3, 0, 0]])
