@@ -18,7 +18,7 @@ from atelier.llm.components import components
 from atelier.sources.tables import read_table
 
 PERCENT = 80
-SHINGLE = 2
+SHINGLE = 5  # words; shorter shingles also link texts that merely share common phrases
 BANDS, ROWS = 36, 5  # a pair with 80 % in common shares no band once in a million times
 SAMPLES, SKETCH_WORDS = 512, 16
 # Differing bits that a pair with 80 % in common exceeds once in a million times; 169 is its mean.
@@ -72,9 +72,9 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _prints(texts: list[str | None]) -> list[list]:
+def _prints(texts: list[str | None], size: int) -> list[list]:
     """Set size, set digest, band keys and odd sketch of each text."""
-    sets = shingle_sets(texts)
+    sets = shingle_sets(texts, size)
     some = [i for i, s in enumerate(sets) if len(s)]
     bands: list = [None] * len(sets)
     sketches: list = [None] * len(sets)
@@ -115,8 +115,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(_similar(F.col("sa"), F.col("sb"))).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``. A shingle has ``size`` words.
 
     Texts with equal sets are one member with the smallest id. Members that
     share a band first meet one member of the band, another in each band; that
@@ -125,7 +125,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     as one document. Empty and NULL texts have no links; a NULL id has neither
     links nor a component, and such rows are kept.
     """
-    prints = saved(map_texts(docs, text, [doc_id], _FIELDS, _prints).select(F.col("doc")[doc_id].alias("id"), *[f.name for f in _FIELDS]), "prints")
+    prints = saved(map_texts(docs, text, [doc_id], _FIELDS, lambda t: _prints(t, size)).select(F.col("doc")[doc_id].alias("id"), *[f.name for f in _FIELDS]), "prints")
     linked = prints.where("id IS NOT NULL AND digest IS NOT NULL")
     first = linked.groupBy("digest").agg(F.min("id").alias("first"))
     members = (linked.join(first.withColumnRenamed("digest", "_d"), (F.col("digest") == F.col("_d")) & (F.col("id") == F.col("first")))
@@ -147,7 +147,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(sketch.select("id"), "id", "left_semi")
     sets = saved(map_texts(texts, "text", ["id"], [T.StructField("shingles", T.ArrayType(T.LongType()))],
-                           lambda t: [[s.view(np.int64) for s in shingle_sets(t)]])
+                           lambda t: [[s.view(np.int64) for s in shingle_sets(t, size)]])
                  .select("doc.id", "shingles").dropDuplicates(["id"]), "sets")
     links = saved(_confirmed(screened(pairs), sets), "links")
     part = components(links)
@@ -182,11 +182,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The near-duplicate group of every document."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"))
+    """The near-duplicate group of every document, by shingles of two words."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), size=2)
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     """One document of each group, with its columns unchanged."""
-    gone = saved(near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("_gone")).distinct(), "copies")
+    gone = saved(near_duplicates(docs, size=size).where("NOT kept").select(F.col("doc_id").alias("_gone")).distinct(), "copies")
     return docs.join(gone, docs.doc_id == gone._gone, "left_anti")

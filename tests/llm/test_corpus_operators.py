@@ -164,6 +164,16 @@ def test_near_duplicates_link_by_full_sets(spark, docs, no_docs):
     assert 0 in left and 1 not in left and near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_longer_shingles_keep_edited_texts(spark):
+    words = LONG.split()
+    edited = " ".join(f"new{i}" if i % 20 == 10 else w for i, w in enumerate(words))  # 6 of 120 words differ
+    shared = [len(np.intersect1d(*s)) / len(np.union1d(*s)) for s in (near_duplicates.shingle_sets([LONG, edited], n) for n in (2, 5))]
+    assert shared[0] > 0.8 > shared[1]
+    df = spark.createDataFrame([(1, LONG), (2, edited), (3, LONG)], "doc_id long, text string")
+    assert set(_by_id(near_duplicates.drop_near_duplicates(df))) == {1, 2}
+    assert set(_by_id(near_duplicates.drop_near_duplicates(df, 2))) == {1}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(100, 101), (101, 100)], "a long, b long")
     assert {r.node: r.component for r in components(edges).collect()} == {i: 0 for i in range(31)} | {100: 100, 101: 100}
