@@ -34,6 +34,8 @@ _NOT_TEXT = {"nav", "footer", "aside", "form", "button", "select", "svg", "canva
 _NOT_TEXT_NAME = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|replies|cookies?|consent|notice|popup|modal|newsletter|subscri\w*"
     r"|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|related|share|sharing|social|widget|toolbar|pagination|login|complementary|contentinfo)(?:$|[\s_-])", re.I)
+# A layout that has or lacks a part isn't that part.
+_LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|no|without)[_-]\S*", re.I)
 _ENDS_P = {"p", "li", "td", "th", "tr", "dt", "dd", "option"}
 
 
@@ -44,6 +46,7 @@ class Node:
     clean: bool  # outside menus and the like
     tag: str = ""
     size: int = 0
+    named: bool = False  # its class, id or role is that of a menu or the like
 
 
 @dataclass
@@ -58,6 +61,30 @@ def _names(attributes: str) -> str:
     return " ".join(a or b or c for a, b, c in _CLASS.findall(attributes)) if "=" in attributes else ""
 
 
+def _drop_named(page: Page) -> None:
+    """Leave out elements named like menus, except those around a headline, the main element or the first article.
+
+    On a page without any of these, an element with most of the text stays.
+    """
+    nodes, around = page.nodes, set()
+    marks = [i for i, n in enumerate(nodes) if n.clean and n.tag in ("h1", "main")]
+    marks += [i for i, n in enumerate(nodes) if n.clean and n.tag == "article"][:1]
+    for i in marks:
+        while i >= 0 and i not in around:
+            around.add(i)
+            i = nodes[i].parent
+    if not marks:
+        sizes = [0] * len(nodes)
+        for i, text in page.blocks:
+            while i >= 0:
+                sizes[i] += len(text)
+                i = nodes[i].parent
+        around = {i for i, size in enumerate(sizes) if size >= COVER * sizes[0]}
+    for i, n in enumerate(nodes[1:], 1):  # parents come first
+        n.clean = n.clean and nodes[n.parent].clean and (not n.named or i in around)
+    page.blocks = [(i, text) for i, text in page.blocks if nodes[i].clean]
+
+
 def parse(page: str) -> Page:
     """Read a page leniently: unclosed and stray tags are allowed, and a tag cut off at the end is dropped."""
     out, open_, run, at = Page(), [0], [], 0
@@ -93,12 +120,16 @@ def parse(page: str) -> Page:
                 open_.pop()
             above, names = nodes[open_[-1]], _names(tag[3])
             inside = any(nodes[i].tag in ("article", "main") for i in open_)
-            clean = (above.clean and name not in _NOT_TEXT and (name != "header" or inside)
-                     and (name in ("html", "body", "article", "main") or not _NOT_TEXT_NAME.search(names)))
+            clean = above.clean and name not in _NOT_TEXT and (name != "header" or inside)
+            told = _LAYOUT.sub("", names)
+            if inside:  # the header of an article has its headline
+                told = re.sub("header", "", told, flags=re.I)
+            named = name not in ("html", "body", "article", "main") and bool(_NOT_TEXT_NAME.search(told))
             first = re.sub("[0-9]+", "#", names.split()[0]) if names else ""
-            nodes.append(Node(f"{above.path}/{name}" + (f".{first}" if first else ""), open_[-1], clean, name))
+            nodes.append(Node(f"{above.path}/{name}" + (f".{first}" if first else ""), open_[-1], clean, name, named=named))
             open_.append(len(nodes) - 1)
     flush()
+    _drop_named(out)
     return out
 
 

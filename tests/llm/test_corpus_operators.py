@@ -82,6 +82,23 @@ def test_main_text_by_host_vote(spark):
     assert text[9] == "Head & 9\nbrief\nlast" and text[10] == text[11] == ""
 
 
+def _main_text(page):
+    parsed = main_text.parse(page)
+    return main_text.text_at(parsed, [main_text.best_path(parsed)[0]])
+
+
+def test_wrappers_named_after_a_sidebar_keep_their_text():
+    # Made-up pages.
+    body, menu = "<p>" + "long text " * 30 + "</p>", "<div class='sidebar'>Links</div>"
+    want = ("long text " * 30).strip()
+    for name in ("layout has-sidebar", "content-with-sidebar", "sidebar-layout"):
+        assert _main_text(f"<body><div class='{name}'>{body}{menu}</div></body>").startswith(want)
+        assert _main_text(f"<body><div class='{name}'><article><header class='entry-header'><h2>Head</h2></header>{body}</article>{menu}"
+                          f"</div></body>") == f"Head\n{want}"
+    comments = "<div class='comments'><article>" + "a reply " * 300 + "</article></div>"
+    assert _main_text(f"<body><article>{body}</article>{comments}</body>") == want
+
+
 def test_quality_counts(docs, no_docs):
     judged = quality.judge(docs, quality.learn_thresholds(docs))
     for r in judged.where("doc.doc_id IS NOT NULL").collect():
