@@ -144,14 +144,40 @@ def best_path(page: Page) -> tuple[str | None, int]:
     return (large[-1].path, total) if total else (None, 0)
 
 
+def _above(page: Page, i: int) -> list[int]:
+    """An element and those around it, without the body and the page."""
+    out = []
+    while i > 0 and page.nodes[i].tag not in ("html", "body"):
+        out.append(i)
+        i = page.nodes[i].parent
+    return out
+
+
 def text_at(page: Page, paths: list[str]) -> str:
-    """The blocks below the first of ``paths`` that the page has; without any, those of its own best container."""
-    there = {n.path for n in page.nodes}
+    """The whole article around the first of ``paths`` that the page has; without any, around its own best container.
+
+    That is the nearest article or main element, or else the nearest one that
+    also holds a headline. If only the body does, the text starts at the last
+    headline before the container.
+    """
+    nodes = page.nodes
+    there = {n.path for n in nodes}
     path = next((p for p in paths if p in there), None) or best_path(page)[0]
+    headlines = [i for i, n in enumerate(nodes) if n.clean and n.tag == "h1"]
+    with_headline = {i for h in headlines for i in _above(page, h)}
+    whole, before = set(), set()
+    for i, n in enumerate(nodes):
+        if n.path == path and n.clean:
+            above = _above(page, i)
+            wide = (next((k for k in above if nodes[k].tag in ("article", "main")), None)
+                    or next((k for k in above if k in with_headline), None))
+            whole.add(wide or i)
+            if not wide and above and not before:
+                before.update(range(max((h for h in headlines if h < i), default=i), i))
     inside = []
-    for n in page.nodes:  # parents come first
-        inside.append(n.path == path or n.parent >= 0 and inside[n.parent])
-    return "\n".join(t for i, t in page.blocks if inside[i])
+    for i, n in enumerate(nodes):  # parents come first
+        inside.append(i in whole or n.parent >= 0 and inside[n.parent])
+    return "\n".join(t for i, t in page.blocks if inside[i] or i in before)
 
 
 def _host(url: str) -> Column:

@@ -99,6 +99,16 @@ def test_wrappers_named_after_a_sidebar_keep_their_text():
     assert _main_text(f"<body><article>{body}</article>{comments}</body>") == want
 
 
+def test_headline_and_lead_outside_the_body_text_are_kept():
+    # Made-up pages.
+    body = "long text " * 30
+    parts = f"<h1>Head</h1><div class='lead'>Lead</div><div class='entry-content'><p>{body}</p></div>"
+    want = f"Head\nLead\n{body.strip()}"
+    assert _main_text(f"<body><article>{parts}</article><div class='box'>Box</div></body>") == want
+    assert _main_text(f"<body><div class='post'>{parts}<div class='more'>More</div></div><div class='box'>Box</div></body>") == f"{want}\nMore"
+    assert _main_text(f"<body><div class='box'>Box</div>{parts}<div class='box'>Box</div></body>") == want
+
+
 def test_quality_counts(docs, no_docs):
     judged = quality.judge(docs, quality.learn_thresholds(docs))
     for r in judged.where("doc.doc_id IS NOT NULL").collect():
