@@ -124,6 +124,10 @@ def test_approximate_retrieval_recall(spark, data_root):
     assert covered == exact.select("request_id").distinct().count()
 
 
+def test_heads_may_take_the_iterations_their_accuracy_was_measured_with():
+    assert heads.DEFAULTS["maxIter"] == 100
+
+
 def test_fitted_heads_reach_logit_accuracy(spark, sf01):
     fitted = {r["task"]: r for r in heads.fit_heads(spark, sf01).collect()}
     rows = heads.final_run_rows(spark, sf01).where(F.col("split") == "test")
