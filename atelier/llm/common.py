@@ -46,11 +46,12 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, lis
 
 
 def map_texts(df: DataFrame, text: str, keep: list[str], fields: list[T.StructField],
-              work: Callable[[list[str | None]], list[list]]) -> DataFrame:
+              work: Callable[[list[str | None]], list[list]], after: Callable[[], None] | None = None) -> DataFrame:
     """Run ``work`` over slices of whole texts; the result has ``doc`` (the kept columns) and ``fields``.
 
     ``work`` takes the texts of a slice and returns one list of values for each
-    field. The kept columns stay in a struct, so their names can't clash.
+    field. The kept columns stay in a struct, so their names can't clash. ``after``
+    runs at the end of each task: Spark keeps idle Python processes for later jobs, and caches would stay in them.
     """
     packed = df.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"),
                        F.col(f"`{text}`").cast("string").alias("text"))
@@ -60,12 +61,16 @@ def map_texts(df: DataFrame, text: str, keep: list[str], fields: list[T.StructFi
         from pyspark.sql.pandas.types import to_arrow_schema
 
         types = to_arrow_schema(schema)
-        for batch in batches:
-            kept = batch.column(0)
-            for start, run_texts in slices(batch.column(1)):
-                made = work(run_texts)
-                columns = [pa.array(v, types.field(i + 1).type) for i, v in enumerate(made)]
-                yield pa.RecordBatch.from_arrays([kept.slice(start, len(run_texts)), *columns],
-                                                 names=[f.name for f in schema])
+        try:
+            for batch in batches:
+                kept = batch.column(0)
+                for start, run_texts in slices(batch.column(1)):
+                    made = work(run_texts)
+                    columns = [pa.array(v, types.field(i + 1).type) for i, v in enumerate(made)]
+                    yield pa.RecordBatch.from_arrays([kept.slice(start, len(run_texts)), *columns],
+                                                     names=[f.name for f in schema])
+        finally:
+            if after:
+                after()
 
     return packed.mapInArrow(run, schema)

@@ -31,7 +31,7 @@ _MULTIPLY = _RANDOM.integers(0, 2**32, SAMPLES, dtype=np.uint32) | np.uint32(1)
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = h = xxhash.xxh3_64_intdigest(word)
         return h
@@ -40,6 +40,10 @@ class _WordHashes(dict):
 _hashes = _WordHashes()
 
 
+def _forget_words() -> None:
+    _hashes.clear()
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return x ^ (x >> np.uint64(29))
@@ -125,7 +129,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     as one document. Empty and NULL texts have no links; a NULL id has neither
     links nor a component, and such rows are kept.
     """
-    prints = saved(map_texts(docs, text, [doc_id], _FIELDS, lambda t: _prints(t, size)).select(F.col("doc")[doc_id].alias("id"), *[f.name for f in _FIELDS]), "prints")
+    prints = saved(map_texts(docs, text, [doc_id], _FIELDS, lambda t: _prints(t, size), _forget_words).select(F.col("doc")[doc_id].alias("id"), *[f.name for f in _FIELDS]), "prints")
     linked = prints.where("id IS NOT NULL AND digest IS NOT NULL")
     first = linked.groupBy("digest").agg(F.min("id").alias("first"))
     members = (linked.join(first.withColumnRenamed("digest", "_d"), (F.col("digest") == F.col("_d")) & (F.col("id") == F.col("first")))
@@ -147,7 +151,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(sketch.select("id"), "id", "left_semi")
     sets = saved(map_texts(texts, "text", ["id"], [T.StructField("shingles", T.ArrayType(T.LongType()))],
-                           lambda t: [[s.view(np.int64) for s in shingle_sets(t, size)]])
+                           lambda t: [[s.view(np.int64) for s in shingle_sets(t, size)]], _forget_words)
                  .select("doc.id", "shingles").dropDuplicates(["id"]), "sets")
     links = saved(_confirmed(screened(pairs), sets), "links")
     part = components(links)

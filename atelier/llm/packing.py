@@ -28,7 +28,7 @@ from atelier.sources.tables import read_table
 MAX_TOKENS = 4096
 END_ID = 1
 RANK_BUCKET_ROWS = 100_000
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 200_000
 
 _PIECES = T.ArrayType(T.StructType([
     T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
@@ -70,6 +70,10 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def _forget_words() -> None:
+    _tokenizer.cache_clear()
+
+
 def token_pieces(docs: DataFrame, keep: list[str], tokenizer_path: str, text: str = "text",
                  max_tokens: int = MAX_TOKENS) -> DataFrame:
     """One row per piece of at most ``max_tokens`` ids: ``doc``, ``piece``, ``start``, ``length``, ``ids_crc32``.
@@ -86,7 +90,7 @@ def token_pieces(docs: DataFrame, keep: list[str], tokenizer_path: str, text: st
                         for k, a in enumerate(range(0, len(ids), size))])
         return [out]
 
-    pieces = map_texts(docs, text, keep, [T.StructField("pieces", _PIECES)], work)
+    pieces = map_texts(docs, text, keep, [T.StructField("pieces", _PIECES)], work, _forget_words)
     return pieces.select("doc", F.explode("pieces").alias("p")).select("doc", "p.*")
 
 

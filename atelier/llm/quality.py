@@ -128,6 +128,6 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their columns unchanged."""
-    # Written first: Spark would push the verdict below the counts and count again for every word.
-    judged = saved(judge(docs, learn_thresholds(docs)).select("doc", "kept"), "judged")
-    return judged.where("kept").select("doc.*")
+    judged = judge(docs, learn_thresholds(docs)).select("doc", "kept", F.monotonically_increasing_id().alias("row"))
+    # The row number keeps the filter above the counts; below them, Spark would count again for every condition.
+    return judged.where("kept AND row >= 0").select("doc.*")
