@@ -1,8 +1,9 @@
 """Mining fixed phrases: runs of words that occur together more than their parts would suggest.
 
-Only phrases whose shorter parts are frequent can be frequent, so phrases are
-counted by length, and a fixed-size bit map of the frequent phrases of one length
-thins out the next. The counts are then kept in two orders. In prefix order, each
+Only phrases whose shorter parts are frequent can be frequent. So a bit map of
+fixed size, made from short fingerprints, tells for each length which phrases may
+be frequent; it thins out the next length, and in the end only phrases on the maps
+are counted exactly. The counts are then kept in two orders. In prefix order, each
 phrase follows its own beginnings; in suffix order, its own endings. One pass along
 each order finds the counts of all parts and extensions without looking any up, and
 a merge of the two orders scores every phrase.
@@ -27,8 +28,9 @@ LONGEST = 4
 LEAST = 30
 ABSORBED_PERCENT = 80
 TOP = 2000
-MAP_BITS = 1 << 27  # 16 MB, whatever the corpus size; a full map only thins out less
-_CHUNK = 2_000_000  # tokens counted at a time
+MAP_BITS = 1 << 26  # 8 MB for each length, whatever the corpus size; a full map only thins out less
+GROUP_TOKENS = 2_000_000  # whose phrases are counted in one group
+_CHUNK = 1_000_000  # tokens counted at a time
 _SEED = 42  # of Spark's xxhash64
 
 _BREAKS = bytes.maketrans(b",;:!?\n\v\f\r", b"." * 9)
@@ -46,7 +48,7 @@ class _Codes(dict):
 
 
 def _tokens(texts: list[str | None]) -> list[list]:
-    """The codes of each text's words, and the distinct words of all texts in the first row."""
+    """The codes of each text's words, their number, and the distinct words of all texts in the first row."""
     codes, known = _Codes({b".": 0}), set()
     out = []
     for text in texts:
@@ -55,7 +57,7 @@ def _tokens(texts: list[str | None]) -> list[list]:
         known.update(words)
         out.append(np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)).view(np.int64))
     known.discard(b".")
-    return [out, [[w.decode("utf-8", "surrogatepass") for w in known], *[None] * (len(texts) - 1)]]
+    return [out, [np.count_nonzero(c) for c in out], [[w.decode("utf-8", "surrogatepass") for w in known], *[None] * (len(texts) - 1)]]
 
 
 def _turned(x: np.ndarray, bits: int) -> np.ndarray:
@@ -73,54 +75,93 @@ def hash_longs(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return h ^ h >> np.uint64(32)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, size = [], 0
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """Runs of texts with about ``_CHUNK`` tokens: their codes, the place of each one's language, and the languages."""
     for batch in batches:
-        held.append(batch)
-        size += len(batch.column(1).flatten())
-        if size >= _CHUNK:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def count_phrases(tokens: DataFrame, size: int, shorter: DataFrame | None = None) -> DataFrame:
-    """``lang``, ``c1`` to ``c<size>`` (word codes) and ``f`` for phrases of ``size`` words.
-
-    With the frequent phrases of one word less in ``shorter``, phrases that have an infrequent part are mostly left out.
+        langs, lists = batch.column(0).dictionary_encode(), batch.column(1)
+        names = langs.dictionary
+        ends = np.cumsum(lists.value_lengths().to_numpy())
+        first = 0
+        while first < len(lists):
+            limit = _CHUNK + (ends[first - 1] if first else 0)
+            last = max(first + 1, int(np.searchsorted(ends, limit, "right")))
+            part = lists.slice(first, last - first)
+            codes = part.flatten().to_numpy().view(np.uint64)
+            yield codes, np.repeat(langs.indices.slice(first, last - first).to_numpy(), part.value_lengths().to_numpy()), names
+            first = last
+
+
+def _phrase_keys(codes: np.ndarray, which: np.ndarray, names: pa.Array, maps: list[np.ndarray], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1 to ``longest`` words: where phrases start, and their keys. Those with parts outside the ``maps`` are left out."""
+    key = np.array([xxhash.xxh64_intdigest(x.encode(), _SEED) for x in names.to_pylist()], np.uint64)[which]
+    inside = np.ones(len(codes), bool)
+    for k in range(longest):
+        last = max(0, len(codes) - k)
+        key, inside = hash_longs(codes[k:], key[:last]), inside[:last] & (codes[k:] != 0)
+        at = np.flatnonzero(inside)
+        yield at, key[at]
+        if k < len(maps):  # a longer phrase needs frequent phrases at its first and its second word
+            inside &= maps[k][key >> np.uint64(6) & np.uint64(MAP_BITS // 64 - 1)] >> (key & np.uint64(63)) & np.uint64(1) == 1
+            inside[:-1] &= inside[1:]
+            inside[-1:] = False
+
+
+def frequent_map(tokens: DataFrame, maps: list, least: int, groups: int) -> np.ndarray:
+    """A bit map that has a bit for every phrase with ``least`` occurrences, and few others.
+
+    Phrases have one word more than those of the last of ``maps``. Only 32 bits of a phrase's key are counted, in
+    ``groups`` groups by its other bits: 4 bytes for each phrase of a chunk.
     """
-    names = [f"c{k + 1}" for k in range(size)]
-    bits = None
-    if shorter is not None:
-        slot = F.xxhash64("lang", *names[:-1]).bitwiseAND(MAP_BITS - 1)
-        words = shorter.select(F.shiftright(slot, 6).alias("at"), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int")).alias("bit"))
-        found = words.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()  # at most one row for each 64 bits of the map
-        full = np.zeros(MAP_BITS // 64, np.uint64)
-        full[found.column("at").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-        bits = tokens.sparkSession.sparkContext.broadcast(full)
-    schema = T.StructType([T.StructField("lang", T.StringType()), *[T.StructField(c, T.LongType()) for c in names], T.StructField("n", T.LongType())])
+    schema = T.StructType([T.StructField("part", T.LongType()), T.StructField("prints", T.ArrayType(T.IntegerType())), T.StructField("n", T.ArrayType(T.IntegerType()))])
+
+    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = [m.value for m in maps]
+        for chunk in _chunks(batches):
+            *_, (_, key) = _phrase_keys(*chunk, known, len(known) + 1)
+            found, n = np.unique((key >> np.uint64(32)) % np.uint64(groups) << np.uint64(32) | key & np.uint64(0xFFFFFFFF), return_counts=True)
+            part = found >> np.uint64(32)
+            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)])
+            offsets = pa.array(np.append(starts, len(part)).astype(np.int32))
+            columns = [pa.array(part[starts].astype(np.int64)), *[pa.ListArray.from_arrays(offsets, pa.array(v)) for v in (found.astype(np.uint32).view(np.int32), n.astype(np.int32))]]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    def frequent(table: pa.Table) -> pa.Table:
+        found, n = (pa.chunked_array([c.flatten() for c in table.column(name).chunks]).to_numpy() for name in ("prints", "n"))
+        order = np.argsort(found)
+        found, n = found[order], n[order]
+        starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        slot = found[starts][np.add.reduceat(n.astype(np.int64), starts) >= least].astype(np.int64) & MAP_BITS - 1
+        return pa.table({"at": slot >> 6, "bit": np.uint64(1) << (slot & 63).astype(np.uint64)}).cast(pa.schema([("at", pa.int64()), ("bit", pa.int64())]), safe=False)
+
+    words = tokens.select("lang", "codes").mapInArrow(prints, schema).groupBy("part").applyInArrow(frequent, "at long, bit long")
+    found = words.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()  # at most one row for each 64 bits of the map
+    full = np.zeros(MAP_BITS // 64, np.uint64)
+    full[found.column("at").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return full
+
+
+def count_phrases(tokens: DataFrame, least: int, longest: int, group_tokens: int = GROUP_TOKENS) -> DataFrame:
+    """``lang``, ``codes`` and ``f`` of all phrases of up to ``longest`` words that occur at least ``least`` times."""
+    context = tokens.sparkSession.sparkContext
+    groups = 1 + (tokens.agg(F.sum("n_words")).first()[0] or 0) // group_tokens
+    maps: list = []
+    for _ in range(longest):
+        maps.append(context.broadcast(frequent_map(tokens, maps, least, groups)))
+    schema = T.StructType([T.StructField("lang", T.StringType()), T.StructField("codes", T.ArrayType(T.LongType())), T.StructField("n", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _chunks(batches):
-            lists = table.column(1).combine_chunks()
-            codes = lists.flatten().to_numpy().view(np.uint64)
-            langs = table.column(0).combine_chunks().dictionary_encode()
-            which = np.repeat(langs.indices.to_numpy(), lists.value_lengths().to_numpy())
-            seeds = np.array([xxhash.xxh64_intdigest(x.encode(), _SEED) for x in langs.dictionary.to_pylist()], np.uint64)
-            key, inside = seeds[which], np.ones(len(codes), bool)
-            for k in range(size):
-                last = len(codes) - k
-                if k == size - 1 and bits is not None:
-                    kept = bits.value[key >> np.uint64(6) & np.uint64(MAP_BITS // 64 - 1)] >> (key & np.uint64(63)) & np.uint64(1) == 1
-                    inside = inside[:last] & kept[:last] & kept[1:last + 1]
-                key, inside = hash_longs(codes[k:], key[:last]), inside[:last] & (codes[k:] != 0)
-            at = np.flatnonzero(inside)
-            _, first, n = np.unique(key[at], return_index=True, return_counts=True)
-            at = at[first]
-            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(which[at])), *[pa.array(codes[at + k].view(np.int64)) for k in range(size)], pa.array(n)], names=schema.names)
-
-    return tokens.select("lang", "codes").mapInArrow(run, schema).groupBy("lang", *names).agg(F.sum("n").alias("f"))
+        known = [m.value for m in maps]
+        for codes, which, names in _chunks(batches):
+            for k, (at, key) in enumerate(_phrase_keys(codes, which, names, known, longest), 1):
+                own = known[k - 1][key >> np.uint64(6) & np.uint64(MAP_BITS // 64 - 1)] >> (key & np.uint64(63)) & np.uint64(1) == 1
+                _, first, n = np.unique(key[own], return_index=True, return_counts=True)
+                at = at[own][first]
+                phrases = codes[at[:, None] + np.arange(k)].view(np.int64).ravel()
+                yield pa.RecordBatch.from_arrays([names.take(pa.array(which[at])), pa.ListArray.from_arrays(
+                    pa.array(np.arange(0, len(phrases) + 1, k, np.int32)), pa.array(phrases)), pa.array(n)], names=schema.names)
+
+    counted = tokens.select("lang", "codes").mapInArrow(run, schema).groupBy("lang", "codes").agg(F.sum("n").alias("f"))
+    return saved(counted.where(F.col("f") >= least), "phrases")
 
 
 def along(counts: DataFrame, order: Column, longest: int, name: str) -> DataFrame:
@@ -154,19 +195,11 @@ def mine(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, top: int =
     """
     spark = docs.sparkSession
     many = T.ArrayType(T.LongType())
-    fields = [T.StructField("codes", many), T.StructField("words", T.ArrayType(T.StringType()))]
+    fields = [T.StructField("codes", many), T.StructField("n_words", T.LongType()), T.StructField("words", T.ArrayType(T.StringType()))]
     named = docs.select(F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")).alias("lang"), F.col(f"`{text}`").alias("text"))
-    tokens = saved(map_texts(named, "text", ["lang"], fields, _tokens).select("doc.lang", "codes", "words"), "tokens")
-
-    words = saved(count_phrases(tokens, 1), "words")
-    levels = [words.where(F.col("f") >= least)]
-    for size in range(2, longest + 1):
-        levels.append(saved(count_phrases(tokens, size, levels[-1]).where(F.col("f") >= least), "phrases"))
-    counts = None
-    for size, level in enumerate(levels, 1):
-        part = level.select("lang", F.array(*[f"c{k + 1}" for k in range(size)]).alias("codes"), "f")
-        counts = part if counts is None else counts.union(part)
+    tokens = saved(map_texts(named, "text", ["lang"], fields, _tokens).select("doc.lang", "codes", "n_words", "words"), "tokens")
 
+    counts = count_phrases(tokens, least, longest)
     begins = along(counts, F.col("codes"), longest, "begins")
     ends = along(counts, F.reverse("codes"), longest, "ends").drop("f")
     parts = saved(begins.hint("merge").join(ends, ["lang", "codes"]).where(F.size("codes") > 1), "parts")
@@ -188,7 +221,7 @@ def mine(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, top: int =
     phrases = (first.select(*keys, F.posexplode("codes").alias("at", "code")).join(spelled, "code").groupBy(*keys)
                .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda x: x["word"]), " ").alias("phrase")))
     ranked = phrases.withColumn("rank", F.row_number().over(best.orderBy(F.desc("score"), F.desc("a"), "phrase")).cast("long")).where(F.col("rank") <= top)
-    totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
+    totals = tokens.groupBy("lang").agg(F.sum("n_words").alias("n"))
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
