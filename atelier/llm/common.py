@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -45,6 +46,14 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, lis
         yield start, run
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the machine, which the idle Python process would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def map_texts(df: DataFrame, text: str, keep: list[str], fields: list[T.StructField],
               work: Callable[[list[str | None]], list[list]], after: Callable[[], None] | None = None) -> DataFrame:
     """Run ``work`` over slices of whole texts; the result has ``doc`` (the kept columns) and ``fields``.
@@ -72,5 +81,6 @@ def map_texts(df: DataFrame, text: str, keep: list[str], fields: list[T.StructFi
         finally:
             if after:
                 after()
+            _return_memory()
 
     return packed.mapInArrow(run, schema)
