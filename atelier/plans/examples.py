@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from atelier.operators import images as kernels
 from atelier.plans.images import SIZE, SPLITS, probe_udf
 from atelier.sources import storage
+from atelier.sources.pictures import plain_images
 from atelier.sources.tables import read_table
 
 ENTRY = ("id long, split string, filename string, mask string, top_source string, hidden_source string, alpha double, "
@@ -94,6 +95,8 @@ def labelled_examples(complete: DataFrame, files: DataFrame) -> DataFrame:
 def load_training_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled examples of all splits; broken manifests and incomplete entries go to the quarantine folder."""
     manifests, files = (read_table(spark, tables_dir, t) for t in ("example_manifests", "example_files"))
+    masks = F.col("path").contains("/mask/")
+    files = files.where(~masks).unionByName(plain_images(files.where(masks)))  # composites are delivered unchanged
     quarantine = f"{storage.output_root(spark)}/quarantine"
     storage.publish_json_rows(broken_manifests(manifests), f"{quarantine}/manifests")
     checked = checked_entries(manifest_entries(manifests), files).checkpoint()
