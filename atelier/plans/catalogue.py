@@ -10,9 +10,11 @@ splits each style 80/10/10.
 
 from __future__ import annotations
 
+import json
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,13 +57,16 @@ def bronze_frame(raw: DataFrame, run_id: str, timestamp: str, source: str = SOUR
     return clean.add_lineage(with_style, source, SCHEMA_VERSION, run_id, timestamp)
 
 
-def silver_stages(raw: DataFrame) -> dict[str, DataFrame]:
-    """The Silver steps on raw catalogue rows; returns the frame after each step."""
+def silver_stages(raw: DataFrame, passing: Callable[[str, DataFrame], DataFrame] = lambda stage, df: df) -> dict[str, DataFrame]:
+    """The Silver steps on raw catalogue rows; returns the frame after each step.
+
+    ``passing`` gets each step's name and frame and returns the frame that the next step reads.
+    """
     base = raw_columns(raw)
-    included = clean.exclude_value(base, "subset", EXCLUDED_SUBSET)
-    deduped = clean.dedup_by_key(included, "phash", TIE_BREAK)
+    included = passing("excluded", clean.exclude_value(base, "subset", EXCLUDED_SUBSET))
+    deduped = passing("deduplicated", clean.dedup_by_key(included, "phash", TIE_BREAK))
     parsed = clean.parse_labels(clean.with_style(deduped))
-    silver = clean.conform(clean.filter_ranges(parsed, SIZE_BOUNDS), SILVER_COLUMNS)
+    silver = passing("silver", clean.conform(clean.filter_ranges(parsed, SIZE_BOUNDS), SILVER_COLUMNS))
     return {"excluded": included, "deduplicated": deduped, "silver": silver}
 
 
@@ -180,29 +185,45 @@ def quality_report(spark: SparkSession, bronze: DataFrame, run_id: str, timestam
 
 # ---------------------------------------------------------------- jobs that publish layers
 
+def ingest_metrics() -> dict[str, F.Column]:
+    """What a Bronze write reports of its rows as they pass. Distinct counts are exact up to some 16,000 values and close beyond."""
+    distinct = {"phashes": ("phash", True), "artists": ("artist", False), "styles": ("styles", True), "genre_strings": ("genre", True)}
+    return ({"record_count": F.count(F.lit(1)), "multi_genre_entries": F.count_if(F.col("genre_count") > 1)}
+            | {f"{name}_{side}": getattr(F, name)(side) for side in ("width", "height") for name in ("min", "max", "mean")}
+            | {f"approx_unique_{name}": quality.approx_distinct(*args) for name, args in distinct.items()}
+            | {f"nulls_{c}": F.count_if(F.col(c).isNull()) for c in (*RAW_COLUMNS, "styles")})
+
+
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw catalogue, derive ``styles``, attach lineage and publish Bronze.
 
-    Validation reports and never blocks: the schema check and the required-column
-    NULL counts are part of the quality report, which is saved beside the layer
-    and logged. Bronze is written as a new version folder, so a failed attempt
-    never replaces a good layer.
+    Validation reports and never blocks: the schema check reads metadata, and all
+    counts are taken from the rows while they are written, so the data are read once. The report is saved
+    beside the layer and logged. Bronze is written as a new version folder, so a failed attempt
+    never replaces a good layer. ``bronze_quality_report`` has exact distinct counts and distributions.
     """
     run_id, ts = storage.new_run_id(), storage.utc_now_iso()
     root = storage.output_root(spark)
     raw = load_raw(spark, tables_dir)
-    bronze = bronze_frame(raw, run_id, ts)
+    seen = Observation("bronze")
+    bronze = bronze_frame(raw, run_id, ts).observe(seen, *[c.alias(name) for name, c in ingest_metrics().items()])
     path = storage.publish_parquet(bronze, f"{root}/bronze", run_id)
-    published = spark.read.parquet(path)
-    report = quality_report(spark, published, run_id, ts, raw.schema)
-    report_path = storage.publish_json_rows(report.coalesce(1), f"{root}/reports/bronze_quality", run_id)
-    saved = spark.read.schema(report.schema).json(report_path).select(
-        "schema_validation", "required_column_violations").first()
-    if not saved["schema_validation"]["schema_valid"]:
-        log.warning("raw schema differs from the declared one: %s", saved["schema_validation"])
-    if saved["required_column_violations"]:
-        log.warning("NULLs in required columns: %s", saved["required_column_violations"])
-    return published
+    found = seen.get
+    nulls = {c: found.pop(f"nulls_{c}") for c in (*RAW_COLUMNS, "styles")}
+    required = {c: nulls[c] for c in REQUIRED_COLUMNS if nulls[c]}
+    check = quality.schema_diff(spark, raw.schema, RAW_SCHEMA)
+    lineage = {"ingestion_id": run_id, "schema_version": SCHEMA_VERSION, "source_dataset": SOURCE_DATASET, "ingestion_timestamp": ts}
+    counts = lambda found: F.from_json(F.lit(json.dumps(found)), "map<string,bigint>")
+    report = check.select(*[F.lit(v).alias(k) for k, v in lineage.items()], F.struct(*check.columns).alias("schema_validation"),
+                          counts(required).alias("required_column_violations"), counts({c: n for c, n in nulls.items() if n}).alias("null_counts"),
+                          *[F.lit(v).alias(k) for k, v in found.items()])
+    storage.publish_json_rows(report, f"{root}/reports/bronze_quality", run_id)
+    validation = check.first()
+    if not validation["schema_valid"]:
+        log.warning("raw schema differs from the declared one: %s", validation)
+    if required:
+        log.warning("NULLs in required columns: %s", required)
+    return spark.read.parquet(path)
 
 
 def bronze_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,18 +236,23 @@ def bronze_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_clean(spark: SparkSession, tables_dir: str, table_name: str = "atelier_silver") -> DataFrame:
     """Clean the catalogue into Silver, publish it, save it as a catalog table and read it back.
 
-    Row counts after each step are reported in the log and saved as a document.
+    Row counts after each step are taken while the rows are written, reported in the log and saved as a document.
     """
     run_id = storage.new_run_id()
     root = storage.output_root(spark)
-    raw = load_raw(spark, tables_dir)
-    silver = silver_frame(raw)
+    seen: dict[str, Observation] = {}
+
+    def counted(stage: str, df: DataFrame) -> DataFrame:
+        seen[stage] = Observation(f"silver {stage}")
+        return df.observe(seen[stage], F.count(F.lit(1)).alias("rows"))
+
+    silver = silver_stages(counted("raw", load_raw(spark, tables_dir)), counted)["silver"]
     path = storage.publish_parquet(silver, f"{root}/silver", run_id)
-    published = spark.read.parquet(path)
     storage.register_table(spark, table_name, path)
-    counts = stage_counts(raw, published, None)
-    storage.publish_json_rows(counts.coalesce(1), f"{root}/reports/silver_counts", run_id)
-    log.info("silver stage counts: %s", {r["stage"]: r["rows"] for r in counts.collect()})
+    counts = {stage: found.get["rows"] for stage, found in seen.items()}
+    storage.publish_json_rows(spark.createDataFrame(list(counts.items()), "stage string, rows long").coalesce(1),
+                              f"{root}/reports/silver_counts", run_id)
+    log.info("silver stage counts: %s", counts)
     return spark.table(table_name)
 
 

@@ -12,6 +12,7 @@ from atelier.operators import retrieval
 from atelier.operators.runs import early_stop, epoch_means
 from atelier.plans import catalogue, evaluation, heads, images, training
 from atelier.plans import retrieval as rplan
+from atelier.sources import storage
 from atelier.sources.tables import RAW_COLUMNS
 from atelier.streaming import jobs
 
@@ -37,6 +38,26 @@ def test_bronze_keeps_every_row_and_adds_lineage(spark, sf01):
     assert len(row) == 1 and row[0]["schema_version"] == "1.0" and len(row[0]["ingestion_id"]) == 8
 
 
+def _last_report(spark, name):
+    return spark.read.json(storage.latest_version(spark, f"{storage.output_root(spark)}/reports/{name}"))
+
+
+def test_counts_taken_while_writing_agree_with_the_data(spark, sf01):
+    catalogue.bronze_ingest(spark, sf01)
+    raw = catalogue.load_raw(spark, sf01)
+    report = _last_report(spark, "bronze_quality").first()
+    want = catalogue.bronze_quality_report(spark, sf01).first().data_quality
+    assert report.record_count == want.record_count and report.multi_genre_entries == want.multi_genre_entries
+    assert {k: v for k, v in report.null_counts.asDict().items() if v} == want.null_counts
+    assert (report.min_width, report.max_height) == (want.dimensions.min_width, want.dimensions.max_height)
+    assert abs(report.approx_unique_phashes / want.unique_phash_count - 1) < 0.05
+    assert report.approx_unique_styles == want.unique_styles
+    catalogue.silver_clean(spark, sf01)
+    stages = {r.stage: r.rows for r in catalogue.stage_counts(raw).collect()}
+    written = {r.stage: r.rows for r in _last_report(spark, "silver_counts").collect()}
+    assert written == {s: stages[s] for s in ("raw", "excluded", "deduplicated", "silver")}
+
+
 def test_gold_laws(spark, sf01):
     gold = catalogue.gold_frame(spark, sf01)
     vocab = catalogue.gold_vocabularies(spark, sf01)
