@@ -54,6 +54,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: s
             .option("nullValue", null_value).option("mode", "PERMISSIVE").csv(path))
 
 
+def read_csv_text(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
+    """Read CSV files with their header's names and every value as text, white space and line breaks included.
+
+    Files are read whole, because a quoted value may contain line breaks. With a ``null_value`` that no text has, empty text stays apart from NULL.
+    """
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("nullValue", null_value).csv(path))
+
+
 def read_manifest(spark: SparkSession, path: str, schema: T.StructType, split: str | None = None,
                   array: bool = False) -> DataFrame:
     """Read a manifest of JSON Lines, or of one JSON array per file with ``array``, and optionally keep one split."""
