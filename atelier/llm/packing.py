@@ -28,7 +28,7 @@ from atelier.sources.tables import read_table
 MAX_TOKENS = 4096
 END_ID = 1
 RANK_BUCKET_ROWS = 100_000
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 1_000_000
 
 _PIECES = T.ArrayType(T.StructType([
     T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
@@ -55,9 +55,10 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         # Tokens never span white space. Lower case first makes fewer distinct words; only a final sigma depends on its place.
         words = [None if _CONTROL.search(t) else (t if "Σ" in t else t.lower()).split() for t in texts]
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        new = list(set().union(*(w for w in words if w)).difference(self.known))
+        used = set().union(*(w for w in words if w))
+        new = list(used.difference(self.known))
+        if len(self.known) + len(new) > _CACHED_WORDS:  # words that recur stay
+            self.known = {w: self.known[w] for w in used.intersection(self.known)}
         for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[word] = self._bytes(e.ids)
         look = self.known.__getitem__
@@ -70,10 +71,6 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def _forget_words() -> None:
-    _tokenizer.cache_clear()
-
-
 def token_pieces(docs: DataFrame, keep: list[str], tokenizer_path: str, text: str = "text",
                  max_tokens: int = MAX_TOKENS) -> DataFrame:
     """One row per piece of at most ``max_tokens`` ids: ``doc``, ``piece``, ``start``, ``length``, ``ids_crc32``.
@@ -90,7 +87,7 @@ def token_pieces(docs: DataFrame, keep: list[str], tokenizer_path: str, text: st
                         for k, a in enumerate(range(0, len(ids), size))])
         return [out]
 
-    pieces = map_texts(docs, text, keep, [T.StructField("pieces", _PIECES)], work, _forget_words)
+    pieces = map_texts(docs, text, keep, [T.StructField("pieces", _PIECES)], work)
     return pieces.select("doc", F.explode("pieces").alias("p")).select("doc", "p.*")
 
 
