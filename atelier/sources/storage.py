@@ -115,6 +115,16 @@ def publish_json_rows(df: DataFrame, layer_path: str, run_id: str | None = None)
     return path
 
 
+def save_bucketed(df: DataFrame, name: str, key: str, buckets: int) -> None:
+    """Save a managed catalog table in ``buckets`` buckets of ``key``, each sorted by it.
+
+    Tables with equal buckets of their join keys join without moving a row. The
+    name must be free. Rows go to their bucket first, so each bucket is one file.
+    """
+    (df.repartition(buckets, key).write.mode("errorifexists").format("parquet")
+     .bucketBy(buckets, key).sortBy(key).saveAsTable(name))
+
+
 def register_table(spark: SparkSession, name: str, path: str, source: str = "parquet") -> None:
     """Point a catalog table at a published layer version.
 
