@@ -178,12 +178,34 @@ def test_packing_fills_sequences(docs, no_docs):
 
 
 def test_license_notices_survive_edits(docs):
-    notices = license_notices.Notices(license_notices.TEMPLATES, 0.9)
+    notices = license_notices.Notices()
     text = f"{LONG} Released under\nthe MIT License. {LONG} released under the MIT license!"
     assert [text[a:b].lower().split() for _, _, a, b in notices.find(text)] == [["released", "under", "the", "mit", "license"]] * 2
     assert license_notices.find_notices(docs, ["doc_id"]).where("size(notices) > 0").count() == 0
 
 
+def test_usual_license_wordings(no_docs):
+    notices = license_notices.Notices()
+    names = lambda text: [n[0] for n in notices.find(f"{LONG} {text} {LONG}")]
+    gnu = license_notices._GNU
+    wordings = {"Licensed under the MIT License": "MIT", "Licensed under the Apache License 2.0": "Apache-2.0", "SPDX-License-Identifier: MIT": "MIT",
+                "Released under CC0": "CC0-1.0", "GNU Lesser General Public License": "LGPL", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with "
+                "this file, You can obtain one at http://mozilla.org/MPL/2.0/.": "MPL-2.0",
+                gnu.format(name="Lesser General Public License", version="3"): "LGPL", gnu.format(name="General Public License", version="2"): "GPL-2.0"}
+    assert {text: names(text) for text in wordings} == {text: [name] for text, name in wordings.items()}
+    assert names("the license of the press, under the old MIT roof") == [] and notices.find("") == []
+    assert license_notices.find_notices(no_docs, ["doc_id"]).count() == 0
+
+
+def test_edited_full_license_text_is_aligned():
+    words = license_notices.TEXTS[0][1].split()
+    # Deliberately edited: other words at every ninth place, and a sentence put in between.
+    edited = " ".join("Acme" if i % 9 == 4 else w for i, w in enumerate(words[:80] + "This sentence is new .".split() + words[80:]))
+    (name, coverage, start, end), = license_notices.Notices().find(f"{LONG}\n{edited}\n{LONG}")
+    assert name == "MIT" and 0.8 < coverage < 0.95 and start >= len(LONG) and end <= len(LONG) + len(edited) + 2
+
+
 def test_near_duplicates_link_by_full_sets(spark, docs, no_docs):
     found = _by_id(near_duplicates.near_duplicates(docs))
     assert [found[i].component_id for i in (0, 1, 2, 3, 4, 7)] == [0, 0, 0, 3, 4, 7] and not found[1].kept
