@@ -34,6 +34,8 @@ _NOT_TEXT = {"nav", "footer", "aside", "form", "button", "select", "svg", "canva
 _NOT_TEXT_NAME = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|replies|cookies?|consent|notice|popup|modal|newsletter|subscri\w*"
     r"|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|related|share|sharing|social|widget|toolbar|pagination|login|complementary|contentinfo)(?:$|[\s_-])", re.I)
+# Inline elements that don't belong to the sentence around them.
+_INLINE_NAME = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|share|sharing|social|newsletter|subscri\w*)(?:$|[\s_-])", re.I)
 # A layout that has or lacks a part isn't that part.
 _LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|no|without)[_-]\S*", re.I)
 _ENDS_P = {"p", "li", "td", "th", "tr", "dt", "dd", "option"}
@@ -89,6 +91,7 @@ def parse(page: str) -> Page:
     """Read a page leniently: unclosed and stray tags are allowed, and a tag cut off at the end is dropped."""
     out, open_, run, at = Page(), [0], [], 0
     nodes = out.nodes
+    foreign, depth_in = "", 0  # the inline advert or the like that is open, and how many elements of its kind
 
     def flush() -> None:
         text = " ".join(entities.unescape("".join(run)).split())
@@ -98,14 +101,22 @@ def parse(page: str) -> Page:
 
     while at < len(page):
         tag = _TAG.search(page, at)
-        run.append(page[at:tag.start()] if tag else page[at:])
+        if not foreign:
+            run.append(page[at:tag.start()] if tag else page[at:])
         if not tag:
             break
         at, name = tag.end(), (tag[2] or "").lower()
         if name == "br":
             run.append(" ")
+        if name in _INLINE and name not in _VOID:
+            if name == foreign:
+                depth_in += -1 if tag[1] else 1
+                foreign = foreign if depth_in else ""
+            elif not foreign and not tag[1] and not tag[3].endswith("/") and "=" in tag[3] and _INLINE_NAME.search(_LAYOUT.sub("", _names(tag[3]))):
+                foreign, depth_in = name, 1
         if not name or name in _INLINE or name in _VOID and name != "hr":
             continue
+        foreign = ""  # it ends with its block at the latest
         flush()
         if tag[1]:
             for depth in range(len(open_) - 1, 0, -1):

@@ -99,6 +99,13 @@ def test_wrappers_named_after_a_sidebar_keep_their_text():
     assert _main_text(f"<body><article>{body}</article>{comments}</body>") == want
 
 
+def test_inline_adverts_are_left_out():
+    # A made-up page.
+    page = ("<article><p>One <span class='ad'>buy <span>this</span> now</span> two <a class='share'>Share</a><b class='lead'>three</b>"
+            "<p>four <span class='sponsored-link'>never closed</p><p>five <i class='social-icon'/>six</p></article>")
+    assert _main_text(page) == "One two three\nfour\nfive six"
+
+
 def test_headline_and_lead_outside_the_body_text_are_kept():
     # Made-up pages.
     body = "long text " * 30
