@@ -21,7 +21,7 @@ PERCENT = 150  # the budget, of all words
 REPEATS = 2  # passes over a source at most
 SEED = 17
 # A longer document queues in parts of this many words, so that it can't put its source far off the target.
-PART = 1000
+PART = 200
 
 
 def word_count(text: Column) -> Column:
