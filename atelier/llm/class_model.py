@@ -2,9 +2,12 @@
 
 A word depends on the word before only through their classes: the class follows
 from the class before, and the word from its class. Exchange clustering finds
-the classes of frequent words: each word moves to the class that makes the
-training text most likely, over and over. Other words share a class with those
-that end alike. Counts of all words come from the whole training part.
+the classes: each word moves to the class that makes the training text most
+likely, over and over. The most frequent words move one by one. All others start
+in a class of words that end alike, and then move together, as often as
+``REFINEMENTS`` says: Spark gathers the classes around each word, and the word
+takes the class that they suit best. Words that training lacks get the class of most rare words with
+their ending.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +25,13 @@ from pyspark.sql import types as T
 from atelier.llm.common import map_texts, saved
 from atelier.sources.tables import read_table
 
-# Words that exchange clustering places, their classes, and its rounds.
-CLUSTERED, CLASSES, ROUNDS = 2000, 48, 5
+# Words that move one by one, their classes, and the rounds for them and for all others.
+CLUSTERED, CLASSES, ROUNDS, REFINEMENTS = 2000, 48, 5, 1
 ENDINGS = 64
-# The most frequent words, whose counts go to every task (8 MB); counts of all others are joined.
+# The most frequent words, whose counts and classes go to every task (9 MB); those of all others are joined.
 SHARED = 500_000
 SMOOTHING = 0.1
+GROUP_TOKENS = 2_000_000  # whose neighbours are gathered in one group of words
 
 _END = CLASSES + ENDINGS  # the class of the end token, which also stands before the first word
 _ALL = _END + 1
@@ -55,16 +60,33 @@ def token_codes(text: str | None) -> np.ndarray:
     return out
 
 
-def _counted(docs: DataFrame, text: str, keys: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """``key`` and ``n``: how often ``keys`` has each value over all texts, counted by slice before the shuffle."""
-    def work(texts: list[str | None]) -> list[list]:
-        key, n = np.unique(keys(np.concatenate([token_codes(t) for t in texts])), return_counts=True)
-        rest = [None] * (len(texts) - 1)
+@F.pandas_udf(T.BinaryType())
+def _filled(classes: pd.Series, found: pd.Series) -> pd.Series:
+    """Class bytes of a text, with the classes of its rare words put in their places."""
+    def fill(data: bytes, places: np.ndarray | None) -> bytes:
+        if places is None:
+            return data
+        out = np.frombuffer(data, np.uint8).copy()
+        out[[p["at"] for p in places]] = [p["class"] for p in places]
+        return out.tobytes()
+
+    return pd.Series([fill(c, f) for c, f in zip(classes, found)], dtype=object)
+
+
+def _joined(parts: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(parts), np.uint64)
+
+
+def _counted(rows: DataFrame, column: str, keys: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """``key`` and ``n``: how often ``keys`` has each value over all rows, counted by slice before the shuffle."""
+    def work(parts: list[bytes]) -> list[list]:
+        key, n = np.unique(keys(parts), return_counts=True)
+        rest = [None] * (len(parts) - 1)
         return [[key.view(np.int64), *rest], [n, *rest]]
 
     long = T.ArrayType(T.LongType())
-    slices = map_texts(docs.select(F.col(text).alias("text"), F.lit(0).alias("k")), "text", ["k"], [T.StructField("key", long), T.StructField("n", long)], work)
-    return slices.select(F.explode(F.arrays_zip("key", "n")).alias("x")).groupBy("x.key").agg(F.sum("x.n").alias("n"))
+    counted = map_texts(rows, column, ["row"], [T.StructField("key", long), T.StructField("n", long)], work, kind="binary")
+    return counted.select(F.explode(F.arrays_zip("key", "n")).alias("x")).groupBy("x.key").agg(F.sum("x.n").alias("n"))
 
 
 def exchange(pairs: np.ndarray, classes: int, rounds: int = ROUNDS) -> np.ndarray:
@@ -107,14 +129,15 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int = ROUNDS) -> np.ndarra
 
 
 class Classes:
-    """The class of each code: learned for clustered words, by ending for others."""
+    """The class of each code: listed words have their own, others that of their ending."""
 
-    def __init__(self, codes: np.ndarray, labels: np.ndarray):
+    def __init__(self, codes: np.ndarray, labels: np.ndarray, endings: np.ndarray | None = None):
         order = np.argsort(codes)
         self.codes, self.labels = codes[order], labels[order]
+        self.endings = CLASSES + np.arange(ENDINGS) if endings is None else endings
 
     def of(self, codes: np.ndarray) -> np.ndarray:
-        out = CLASSES + (codes % np.uint64(ENDINGS)).astype(np.int64)
+        out = self.endings[(codes % np.uint64(ENDINGS)).astype(np.int64)]
         if len(self.codes):
             at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
             known = self.codes[at] == codes
@@ -127,6 +150,88 @@ def _column(table: pa.Table, name: str, kind=np.int64) -> np.ndarray:
     return table.column(name).to_numpy().astype(np.int64).view(kind)
 
 
+def _table(seen: DataFrame) -> np.ndarray:
+    """Smoothed counts of each class (column) after each class (row), from at most one row for each pair."""
+    seen, table = seen.toArrow(), np.full(_ALL * _ALL, SMOOTHING)
+    table[_column(seen, "key")] += _column(seen, "n")
+    return table.reshape(_ALL, _ALL)
+
+
+def _steps(classes: np.ndarray) -> np.ndarray:
+    return np.append(_END, classes[:-1]).astype(np.int64) * _ALL + classes
+
+
+_AROUND = [("word", np.dtype("<u8")), ("n", np.dtype("<u4")), ("slot", np.dtype("u1"))]
+
+
+def _around(codes: np.ndarray, classes: Classes, fixed: np.ndarray, groups: int) -> list[dict]:
+    """How often each word that isn't ``fixed`` has each class before it (slots from 0) and after it (from ``_ALL``), by group of words."""
+    distinct, back = np.unique(codes, return_inverse=True)
+    free = np.flatnonzero(~np.isin(distinct, fixed)[back])
+    c = classes.of(distinct)[back]
+    own = back[free] * (2 * _ALL)
+    key, n = np.unique(np.concatenate([own + np.append(_END, c)[free], own + _ALL + c[free + 1]]), return_counts=True)
+    word = distinct[key // (2 * _ALL)]
+    group = ((word >> np.uint64(6)) % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    columns = [v[order].astype(kind) for v, (_, kind) in zip((word, n, key % (2 * _ALL)), _AROUND)]
+    starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+    return [{"group": int(group[order[a]]), "rows": b"".join(v[a:b].tobytes() for v in columns)}
+            for a, b in zip(starts, np.append(starts[1:], len(order)))]
+
+
+def best_classes(word: np.ndarray, slot: np.ndarray, n: np.ndarray, old: Classes, table: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct words, their occurrences, and the class that suits the classes around each of them best.
+
+    A word's own part is taken out of its present class before the comparison.
+    """
+    words, at = np.unique(word, return_inverse=True)
+    before = slot < _ALL
+    count = np.bincount(at[before], n[before], len(words))
+    into, out = table.sum(axis=0), table.sum(axis=1)
+    fit = np.log(np.concatenate([table / into, table.T / out])[:, :_END]).astype(np.float32)
+    now = old.of(words)
+    mine, other = now[at], slot % _ALL
+    cell = np.where(before, table[other, mine], table[mine, other]) - n
+    left = np.where(before, into[mine], out[mine]) - count[at]
+    stay = np.bincount(at, n * np.log(np.maximum(cell, SMOOTHING) / np.maximum(left, SMOOTHING * _ALL)), len(words))
+    best = np.empty(len(words), np.int64)
+    order = np.argsort(at, kind="stable")
+    for a in range(0, len(words), 8192):
+        b = min(a + 8192, len(words))
+        i = order[np.searchsorted(at[order], a):np.searchsorted(at[order], b)]
+        sums = np.bincount((at[i] - a) * (2 * _ALL) + slot[i], n[i], (b - a) * 2 * _ALL).reshape(b - a, -1).astype(np.float32) @ fit
+        sums[np.arange(b - a), now[a:b]] = stay[a:b]
+        best[a:b] = sums.argmax(axis=1)
+    return words, count.astype(np.int64), best
+
+
+def _refined(learn: DataFrame, classes: Classes, fixed: np.ndarray, total: int) -> DataFrame:
+    """``key``, ``n`` and ``class`` of every training word but the ``fixed`` ones, after all have moved once."""
+    table = _table(_counted(learn, "codes", lambda parts: _steps(classes.of(_joined(parts)))))
+    groups = 1 + total // GROUP_TOKENS
+    shared = learn.sparkSession.sparkContext.broadcast((classes, fixed))
+    dealt = T.ArrayType(T.StructType([T.StructField("group", T.LongType()), T.StructField("rows", T.BinaryType())]))
+
+    def work(parts: list[bytes]) -> list[list]:
+        return [[_around(_joined(parts), *shared.value, groups), *[None] * (len(parts) - 1)]]
+
+    def move(rows: pa.Table) -> pa.Table:
+        parts: list[list[np.ndarray]] = [[], [], []]
+        for value in rows.column("rows"):
+            data, at = value.as_py(), 0
+            size = len(data) // sum(kind.itemsize for _, kind in _AROUND)
+            for part, (_, kind) in zip(parts, _AROUND):
+                part.append(np.frombuffer(data, kind, size, at))
+                at += size * kind.itemsize
+        word, n, slot = map(np.concatenate, parts)
+        words, count, best = best_classes(word, slot.astype(np.int64), n.astype(np.int64), shared.value[0], table)
+        return pa.table({"key": words.view(np.int64), "n": count, "class": best})
+
+    around = map_texts(learn, "codes", ["row"], [T.StructField("dealt", dealt)], work, kind="binary").select(F.explode("dealt").alias("x"))
+    return saved(around.select("x.*").groupBy("group").applyInArrow(move, "key long, n long, class long"), "classes")
+
+
 def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score all documents by a model of those where ``training`` holds.
 
@@ -135,8 +240,13 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
     model), both log10 probabilities. NULL and empty texts are one end token.
     Without training documents all words are unknown.
     """
-    learn = docs.where(training)
-    counts = saved(_counted(learn, text, lambda codes: codes), "counts")
+    spark = docs.sparkSession
+    plain = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("learn"), F.col(text).alias("text"))
+    coded = map_texts(plain, "text", ["doc_id", "learn"], [T.StructField("codes", T.BinaryType())],
+                      lambda texts: [[token_codes(t).tobytes() for t in texts]], after=_codes.clear)
+    tokens = saved(coded.select("doc.*", "codes", F.monotonically_increasing_id().alias("row")), "tokens")
+    learn = tokens.where("learn")
+    counts = saved(_counted(learn, "codes", _joined), "counts")
     size, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     # The least count in eighths of a power of two that leaves at most 500,000 words.
     level = F.floor(8 * F.log2("n"))
@@ -151,66 +261,77 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
     words = top_codes[top_codes != END_CODE][:CLUSTERED]
     by_code = np.sort(words)
 
-    def neighbours(codes: np.ndarray) -> np.ndarray:
+    def neighbours(parts: list[bytes]) -> np.ndarray:
+        codes = _joined(parts)
         at = np.minimum(np.searchsorted(by_code, codes), len(by_code) - 1)
         both = (by_code[at] == codes)[:-1] & (by_code[at] == codes)[1:]
         return at[:-1][both] * len(by_code) + at[1:][both]
 
     pairs = np.zeros(len(words) ** 2)
     if len(words):
-        found = _counted(learn, text, neighbours).toArrow()  # at most 4 million rows
+        found = _counted(learn, "codes", neighbours).toArrow()  # at most 4 million rows
         pairs[_column(found, "key")] = _column(found, "n")
     pairs = pairs.reshape(len(words), len(words))
     order = np.searchsorted(by_code, words)
-    classes = Classes(words, exchange(pairs[np.ix_(order, order)], CLASSES))
-
-    def steps(codes: np.ndarray) -> np.ndarray:
-        c = classes.of(codes)
-        return np.append(_END, c[:-1]) * _ALL + c
-
-    seen = _counted(learn, text, steps).toArrow()  # at most one row for each pair of classes
-    follow = np.full(_ALL * _ALL, SMOOTHING)
-    follow[_column(seen, "key")] += _column(seen, "n")
-    follow = follow.reshape(_ALL, _ALL)
-    learned = docs.sparkSession.createDataFrame([(int(k), int(c)) for k, c in zip(words.view(np.int64), classes.of(words))], "_key long, _class long")
-    ending = F.when(F.col("key") == int(END_CODE.view(np.int64)), _END).otherwise(CLASSES + F.col("key").bitwiseAND(ENDINGS - 1))
-    sizes = (counts.join(F.broadcast(learned), F.col("key") == F.col("_key"), "left")
-             .groupBy(F.coalesce("_class", ending).alias("c")).agg((F.sum("n") + F.count(F.lit(1))).alias("n")).toArrow())
-    room = np.ones(_ALL)  # tokens and distinct words of a class, and one unknown word
-    room[_column(sizes, "c")] += _column(sizes, "n")
-    step = np.log10(follow / follow.sum(axis=1, keepdims=True)) - np.log10(room)
+    core = exchange(pairs[np.ix_(order, order)], CLASSES)
+    classes, fixed = Classes(words, core), np.append(by_code, END_CODE)
+    for _ in range(REFINEMENTS):
+        placed = _refined(learn, classes, fixed, total)
+        own = placed.where(level >= least).toArrow()
+        classes = Classes(np.append(words, _column(own, "key", np.uint64)), np.append(core, _column(own, "class")))
+    endings = np.zeros((ENDINGS, _ALL))
+    rare = placed.where("n <= 2").groupBy(F.col("key").bitwiseAND(ENDINGS - 1).alias("ending"), "class").count().toArrow()
+    endings[_column(rare, "ending"), _column(rare, "class")] = _column(rare, "count")
+    endings[np.arange(ENDINGS), CLASSES + np.arange(ENDINGS)] += 0.5  # where no rare word has the ending
+    classes.endings = endings.argmax(axis=1)
+
     order = np.argsort(top_codes)
-    shared = docs.sparkSession.sparkContext.broadcast((classes, step, top_codes[order], top_counts[order]))
+    shared = spark.sparkContext.broadcast((classes, top_codes[order], top_counts[order]))
     complete = size <= SHARED
 
-    def work(texts: list[str | None]) -> list[list]:
-        classes, step, codes, counts = shared.value
-        own = [token_codes(t) for t in texts]
-        distinct, back = np.unique(np.concatenate(own), return_inverse=True)  # sorted words are looked up much faster
+    def look_up(parts: list[bytes]) -> list[list]:
+        classes, codes, counts = shared.value
+        distinct, back = np.unique(_joined(parts), return_inverse=True)  # sorted words are looked up much faster
         at = np.minimum(np.searchsorted(codes, distinct), max(0, len(codes) - 1))
         found = codes[at] == distinct if len(codes) else np.zeros(len(distinct), bool)
         value = np.zeros(len(distinct))
         value[found] = np.log10(counts[at[found]] + 1)
-        class_, out, end = classes.of(distinct), [], 0
-        for tokens in own:
-            end += len(tokens)
-            i = back[end - len(tokens):end]
-            c, known = class_[i], found[i]
-            rest = tokens[:0] if complete else tokens[~known]
-            out.append((len(tokens), int(known.sum()), float(value[i].sum()), float(step[np.append(_END, c[:-1]), c].sum()), rest.view(np.int64)))
+        class_, out, end = classes.of(distinct).astype(np.uint8), [], 0
+        for part in parts:
+            end += len(part) // 8
+            i = back[end - len(part) // 8:end]
+            rest = i[:0] if complete else np.flatnonzero(~found[i])
+            out.append((len(i), int(found[i].sum()), float(value[i].sum()), class_[i].tobytes(), rest, distinct[i[rest]].view(np.int64)))
         return [list(x) for x in zip(*out)]
 
+    long = T.ArrayType(T.LongType())
     fields = [T.StructField("n_tokens", T.LongType()), T.StructField("known", T.LongType()), T.StructField("words", T.DoubleType()),
-              T.StructField("moves", T.DoubleType()), T.StructField("rest", T.ArrayType(T.LongType()))]
-    parts = saved(map_texts(docs, text, [doc_id], fields, work).withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = parts.select("row", F.explode("rest").alias("_key"))
-    more = (rare.join(counts, F.col("_key") == F.col("key")).groupBy("row")
-            .agg(F.count(F.lit(1)).alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_words")))
-    words = F.col("words") + F.coalesce("more_words", F.lit(0.0))
-    return parts.join(more, "row", "left").select(
-        F.col("doc")[doc_id].alias("doc_id"), "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (words - F.col("n_tokens") * float(np.log10(total + size + 1))).alias("base_score"),
-        (words + F.col("moves")).alias("score"))
+              T.StructField("classes", T.BinaryType()), T.StructField("at", long), T.StructField("key", long)]
+    parts = saved(map_texts(tokens, "codes", ["doc_id", "learn", "row"], fields, look_up, kind="binary").select("doc.*", *[f.name for f in fields]), "looked-up")
+    rest = parts.select("row", F.explode(F.arrays_zip("at", "key")).alias("x")).select("row", "x.*")
+    more = (rest.join(placed.where(level < least), "key").groupBy("row")
+            .agg(F.count(F.lit(1)).alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_words"),
+                 F.collect_list(F.struct("at", "class")).alias("found")))
+    whole = saved(parts.drop("at", "key").join(more, "row", "left").select(
+        "doc_id", "learn", "row", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        (F.col("words") + F.coalesce("more_words", F.lit(0.0))).alias("words"), _filled("classes", "found").alias("classes")), "classed")
+
+    follow = _table(_counted(whole.where("learn"), "classes", lambda parts: _steps(np.frombuffer(b"".join(parts), np.uint8))))
+    sizes = placed.groupBy("class").agg((F.sum("n") + F.count(F.lit(1))).alias("n")).toArrow()
+    room = np.ones(_ALL)  # tokens and distinct words of a class, and one unknown word
+    room[_column(sizes, "class")] += _column(sizes, "n")
+    listed = np.isin(top_codes, fixed)
+    np.add.at(room, classes.of(top_codes[listed]), top_counts[listed] + 1)
+    step = (np.log10(follow / follow.sum(axis=1, keepdims=True)) - np.log10(room)).ravel()
+
+    def walk(parts: list[bytes]) -> list[list]:
+        return [[float(step[_steps(np.frombuffer(p, np.uint8))].sum()) for p in parts]]
+
+    kept = ["doc_id", "n_tokens", "n_known", "words"]
+    scored = map_texts(whole, "classes", kept, [T.StructField("moves", T.DoubleType())], walk, kind="binary").select("doc.*", "moves")
+    return scored.select(
+        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("words") - F.col("n_tokens") * float(np.log10(total + size + 1))).alias("base_score"), (F.col("words") + F.col("moves")).alias("score"))
 
 
 def class_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

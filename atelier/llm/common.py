@@ -55,15 +55,15 @@ def _return_memory() -> None:
 
 
 def map_texts(df: DataFrame, text: str, keep: list[str], fields: list[T.StructField],
-              work: Callable[[list[str | None]], list[list]], after: Callable[[], None] | None = None) -> DataFrame:
-    """Run ``work`` over slices of whole texts; the result has ``doc`` (the kept columns) and ``fields``.
+              work: Callable[[list[str | None]], list[list]], after: Callable[[], None] | None = None, kind: str = "string") -> DataFrame:
+    """Run ``work`` over slices of whole texts (or bytes, by ``kind``); the result has ``doc`` (the kept columns) and ``fields``.
 
     ``work`` takes the texts of a slice and returns one list of values for each
     field. The kept columns stay in a struct, so their names can't clash. ``after``
     runs at the end of each task: Spark keeps idle Python processes for later jobs, and caches would stay in them.
     """
     packed = df.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"),
-                       F.col(f"`{text}`").cast("string").alias("text"))
+                       F.col(f"`{text}`").cast(kind).alias("text"))
     schema = T.StructType([packed.schema["doc"], *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
