@@ -10,6 +10,10 @@ from __future__ import annotations
 
 import html as entities
 import re
+import zlib
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,8 +27,10 @@ from atelier.sources.tables import read_table
 MAX_PATHS, MIN_SHARE = 8, 0.05
 # The proposed container has at least this share of a page's text outside menus and the like.
 COVER = 0.7
+LONG_PATH = 500  # characters, beyond which the upper part of a path is given by its checksum
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S)
+# A quote opens a value only behind "=", and one that never closes is an ordinary character.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)""", re.S)
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "object"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -47,8 +53,8 @@ class Node:
     parent: int
     clean: bool  # outside menus and the like
     tag: str = ""
-    size: int = 0
     named: bool = False  # its class, id or role is that of a menu or the like
+    article: bool = False  # it is an article or the main element, or inside one
 
 
 @dataclass
@@ -63,6 +69,16 @@ def _names(attributes: str) -> str:
     return " ".join(a or b or c for a, b, c in _CLASS.findall(attributes)) if "=" in attributes else ""
 
 
+def _text_sizes(page: Page) -> list[int]:
+    """Characters of text in each element, with all that it holds."""
+    sizes = [0] * len(page.nodes)
+    for i, text in page.blocks:
+        sizes[i] += len(text)
+    for i in range(len(sizes) - 1, 0, -1):  # parents come first
+        sizes[page.nodes[i].parent] += sizes[i]
+    return sizes
+
+
 def _drop_named(page: Page) -> None:
     """Leave out elements named like menus, except those around a headline, the main element or the first article.
 
@@ -76,11 +92,7 @@ def _drop_named(page: Page) -> None:
             around.add(i)
             i = nodes[i].parent
     if not marks:
-        sizes = [0] * len(nodes)
-        for i, text in page.blocks:
-            while i >= 0:
-                sizes[i] += len(text)
-                i = nodes[i].parent
+        sizes = _text_sizes(page)
         around = {i for i, size in enumerate(sizes) if size >= COVER * sizes[0]}
     for i, n in enumerate(nodes[1:], 1):  # parents come first
         n.clean = n.clean and nodes[n.parent].clean and (not n.named or i in around)
@@ -90,7 +102,7 @@ def _drop_named(page: Page) -> None:
 def parse(page: str) -> Page:
     """Read a page leniently: unclosed and stray tags are allowed, and a tag cut off at the end is dropped."""
     out, open_, run, at = Page(), [0], [], 0
-    nodes = out.nodes
+    nodes, open_tags = out.nodes, Counter()
     foreign, depth_in = "", 0  # the inline advert or the like that is open, and how many elements of its kind
 
     def flush() -> None:
@@ -119,26 +131,29 @@ def parse(page: str) -> Page:
         foreign = ""  # it ends with its block at the latest
         flush()
         if tag[1]:
-            for depth in range(len(open_) - 1, 0, -1):
-                if nodes[open_[depth]].tag == name:
-                    del open_[depth:]
+            while open_tags[name]:  # stray end tags close nothing
+                closed = nodes[open_.pop()].tag
+                open_tags[closed] -= 1
+                if closed == name:
                     break
         elif name in _RAW:
             end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name != "hr":
             if nodes[open_[-1]].tag == "p" or name in _ENDS_P and nodes[open_[-1]].tag == name:
-                open_.pop()
+                open_tags[nodes[open_.pop()].tag] -= 1
             above, names = nodes[open_[-1]], _names(tag[3])
-            inside = any(nodes[i].tag in ("article", "main") for i in open_)
-            clean = above.clean and name not in _NOT_TEXT and (name != "header" or inside)
+            clean = above.clean and name not in _NOT_TEXT and (name != "header" or above.article)
             told = _LAYOUT.sub("", names)
-            if inside:  # the header of an article has its headline
+            if above.article:  # the header of an article has its headline
                 told = re.sub("header", "", told, flags=re.I)
             named = name not in ("html", "body", "article", "main") and bool(_NOT_TEXT_NAME.search(told))
             first = re.sub("[0-9]+", "#", names.split()[0]) if names else ""
-            nodes.append(Node(f"{above.path}/{name}" + (f".{first}" if first else ""), open_[-1], clean, name, named=named))
+            up = above.path if len(above.path) < LONG_PATH else f"#{zlib.crc32(above.path.encode('utf-8', 'surrogatepass')):08x}"
+            nodes.append(Node(f"{up}/{name}" + (f".{first}" if first else ""), open_[-1], clean, name, named=named,
+                              article=above.article or name in ("article", "main")))
             open_.append(len(nodes) - 1)
+            open_tags[name] += 1
     flush()
     _drop_named(out)
     return out
@@ -146,21 +161,20 @@ def parse(page: str) -> Page:
 
 def best_path(page: Page) -> tuple[str | None, int]:
     """The path of the deepest element with most of the page's text, and how much text that is."""
-    total = sum(len(t) for _, t in page.blocks)
-    for i, text in page.blocks:
-        while i >= 0:
-            page.nodes[i].size += len(text)
-            i = page.nodes[i].parent
-    large = [n for n in page.nodes if n.size >= COVER * total and n.tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "td")]
+    sizes = _text_sizes(page)
+    total = sizes[0]
+    large = [n for n, size in zip(page.nodes, sizes) if size >= COVER * total and n.tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "td")]
     return (large[-1].path, total) if total else (None, 0)
 
 
-def _above(page: Page, i: int) -> list[int]:
-    """An element and those around it, without the body and the page."""
-    out = []
-    while i > 0 and page.nodes[i].tag not in ("html", "body"):
-        out.append(i)
-        i = page.nodes[i].parent
+def _nearest(page: Page, wanted: Callable[[int], bool]) -> list[int | None]:
+    """For each element the nearest one below the body that is ``wanted``: itself or one around it."""
+    out: list[int | None] = []
+    for i, n in enumerate(page.nodes):  # parents come first
+        if i == 0 or n.tag in ("html", "body"):
+            out.append(None)
+        else:
+            out.append(i if wanted(i) else out[n.parent])
     return out
 
 
@@ -175,16 +189,21 @@ def text_at(page: Page, paths: list[str]) -> str:
     there = {n.path for n in nodes}
     path = next((p for p in paths if p in there), None) or best_path(page)[0]
     headlines = [i for i, n in enumerate(nodes) if n.clean and n.tag == "h1"]
-    with_headline = {i for h in headlines for i in _above(page, h)}
+    with_headline: set[int] = set()
+    for i in headlines:
+        while i > 0 and i not in with_headline:
+            with_headline.add(i)
+            i = nodes[i].parent
+    article = _nearest(page, lambda i: nodes[i].tag in ("article", "main"))
+    headed = _nearest(page, with_headline.__contains__)
     whole, before = set(), set()
     for i, n in enumerate(nodes):
         if n.path == path and n.clean:
-            above = _above(page, i)
-            wide = (next((k for k in above if nodes[k].tag in ("article", "main")), None)
-                    or next((k for k in above if k in with_headline), None))
+            wide = article[i] or headed[i]
             whole.add(wide or i)
-            if not wide and above and not before:
-                before.update(range(max((h for h in headlines if h < i), default=i), i))
+            earlier = bisect_left(headlines, i)
+            if not wide and i and n.tag not in ("html", "body") and earlier and not before:
+                before.update(range(headlines[earlier - 1], i))
     inside = []
     for i, n in enumerate(nodes):  # parents come first
         inside.append(i in whole or n.parent >= 0 and inside[n.parent])

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -106,6 +107,20 @@ def test_inline_adverts_are_left_out():
     assert _main_text(page) == "One two three\nfour\nfive six"
 
 
+def test_unclosed_quotes_stay_in_their_tag():
+    # Deliberately broken markup, made up for the test.
+    assert _main_text('<article><p>One.</p><div class="x>Two.</div><p>Three.</p></article>') == "One.\nTwo.\nThree."
+    assert _main_text("""<article><p>One.</p><p title="a > b" lang='en'>Two "or" so.</p></article>""") == 'One.\nTwo "or" so.'
+
+
+@pytest.mark.parametrize("page", ["<div class='a'>" * 60000 + "Text.", "<div>" * 30000 + "</x>" * 30000 + "Text.",
+                                  "<section>" * 30000 + "<h1>" * 30000 + "Text."])
+def test_time_grows_in_step_with_nesting(page):
+    start = time.process_time()
+    assert _main_text(page) == "Text."
+    assert time.process_time() - start < 10  # well under a second on an idle machine; minutes if it grew with the square
+
+
 def test_headline_and_lead_outside_the_body_text_are_kept():
     # Made-up pages.
     body = "long text " * 30
