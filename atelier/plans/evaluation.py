@@ -7,7 +7,7 @@ prediction) so that a single group-by serves all tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.functions.arrays import argmax, sigmoid, sigmoid_array
@@ -183,15 +183,21 @@ def hidden_bce(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hidden_losses(scored(spark, tables_dir), ["run_id", "split"])
 
 
-def heatmap_losses(df: DataFrame, group: list[str]) -> DataFrame:
-    """Mean pixel BCE over all pixels plus one minus the mean per-image Dice, per group."""
+def heatmap_terms() -> dict[str, Column]:
+    """What each example adds to the heatmap loss: pixel BCE, pixels and Dice coefficient."""
     t = losses.mask_targets("mask")
-    per_row = df.select(*group, F.col("heatmap_logits").alias("_x"), t.alias("_t"))
-    per_row = per_row.select(*group, losses.pixel_bce_sum("_x", "_t").alias("_bce"),
-                             F.size("_x").alias("_px"), losses.dice("_x", "_t").alias("_dice"))
-    return per_row.groupBy(*group).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        (F.try_divide(F.sum("_bce"), F.sum("_px").cast("double")) + (F.lit(1.0) - F.avg("_dice"))).alias("loss"))
+    return {"_bce": losses.pixel_bce_sum("heatmap_logits", t), "_px": F.size("heatmap_logits"), "_dice": losses.dice("heatmap_logits", t)}
+
+
+def heatmap_loss() -> Column:
+    """Mean pixel BCE over all pixels plus one minus the mean per-image Dice, from ``heatmap_terms``."""
+    return F.try_divide(F.sum("_bce"), F.sum("_px").cast("double")) + (F.lit(1.0) - F.avg("_dice"))
+
+
+def heatmap_losses(df: DataFrame, group: list[str]) -> DataFrame:
+    """The heatmap loss of each group."""
+    per_row = df.select(*group, *[c.alias(name) for name, c in heatmap_terms().items()])
+    return per_row.groupBy(*group).agg(F.count(F.lit(1)).cast("bigint").alias("rows"), heatmap_loss().alias("loss"))
 
 
 def heatmap_dice_bce(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,11 +206,11 @@ def heatmap_dice_bce(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def multitask_frame(df: DataFrame, group: list[str]) -> DataFrame:
-    """The five task losses and their weighted total per group; a NULL component adds 0."""
-    cls = class_losses(df, group).groupBy(*group).pivot("task", list(CLASS_TASKS)).agg(F.first("loss"))
-    hid = hidden_losses(df, group).select(*group, F.col("loss").alias("hidden"))
-    heat = heatmap_losses(df, group).select(*group, F.col("loss").alias("heatmap"))
-    out = cls.join(hid, group, "full").join(heat, group, "full")
+    """The five task losses and their weighted total per group, in one pass; a NULL component adds 0."""
+    row = {t: F.when(F.col(f"{t}_idx") != -1, losses.smoothed_cross_entropy(f"{t}_logits", f"{t}_idx", SMOOTHING)) for t in CLASS_TASKS}
+    row["hidden"] = losses.binary_cross_entropy("hidden_logit", "hidden_target")
+    per_row = df.select(*group, *[c.alias(name) for name, c in (row | heatmap_terms()).items()])
+    out = per_row.groupBy(*group).agg(*[F.avg(name).alias(name) for name in row], heatmap_loss().alias("heatmap"))
     total = None
     for name, w in LOSS_WEIGHTS.items():
         term = F.lit(w) * F.coalesce(F.col(name), F.lit(0.0))
