@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 import time
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from atelier.operators import losses, quality, retrieval
@@ -74,3 +77,23 @@ def test_more_queries_make_more_blocks(spark, monkeypatch):
 def test_narrative_uses_every_note():
     prompt = "\n".join(f"- note {i} (relevance: 0.5)" for i in range(5))
     assert all(f"note {i}" in NotesGenerator()(prompt, 200) for i in range(5))
+
+
+def test_search_holds_few_scores_at_once():
+    rng = np.random.default_rng(5)
+    queries, records = rng.normal(size=(3_000, 8)), rng.normal(size=(4_000, 8))
+    frames = (pd.DataFrame({"q_key": range(len(queries)), "q_vec": list(queries)}),
+              pd.DataFrame({"r_key": [f"r{i}" for i in range(len(records))], "r_vec": list(records)}))
+    tracemalloc.start()
+    found = retrieval._topk_kernel(1)(*frames)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(queries) * len(records)  # the size of all scores
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    assert found.r_key.tolist() == [f"r{i}" for i in np.round(unit(queries) @ unit(records).T, 6).argmax(axis=1)]
+
+
+def test_vectors_of_many_queries_fill_more_blocks(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "VECTOR_BYTES", 8_000)
+    vectors = lambda n: spark.range(n).select(F.array(F.lit(1.0)).alias("v"))
+    assert [retrieval.vector_blocks(vectors(n), "v") for n in (0, 1_000, 10_000)] == [1, 1, 10]
