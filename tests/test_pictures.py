@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import struct
+import threading
 import zlib
 
 import numpy as np
@@ -81,3 +82,12 @@ def test_models_learn_colours_and_keep_their_metrics(spark, jpeg, tmp_path):
 def test_training_without_examples(spark, tmp_path):
     none = spark.createDataFrame([], "id long, split string, composite binary, style int, artist int, genre int, hidden float")
     assert {tuple(r) for r in pixels.train(none, str(tmp_path / "m")).collect()} == {(t, 0, None, None, None) for t in pixels.TASKS}
+
+
+def test_settings_are_fitted_one_after_another(spark, tmp_path, monkeypatch):
+    threads = []
+    monkeypatch.setattr(pixels, "fit", lambda *_: threads.append(threading.current_thread()) or {})
+    row = (0, "train", kernels.encode_png(np.zeros((4, 4, 3), np.uint8)), 0, 0, 0, 1.0)
+    examples = spark.createDataFrame([row], "id long, split string, composite binary, style int, artist int, genre int, hidden float")
+    pixels.train(examples, str(tmp_path / "m"))
+    assert threads == [threading.main_thread()] * len(pixels.SETTINGS)
