@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -173,3 +175,17 @@ def test_decode_images_modes_and_examples(spark, sf01):
     samples = manifest.select("id", F.lit(b"c").alias("composite"), F.lit(b"m").alias("mask_image"))
     ex = images.build_examples(manifest, samples, split="train").collect()
     assert len(ex) == 8 and all(e["targets"]["style"] == 4 and e["targets"]["hidden"] == 1.0 for e in ex)
+
+
+def test_trials_are_scored_one_after_another(spark, sf01, monkeypatch):
+    threads = []
+
+    def loss(models, val):
+        threads.append(threading.current_thread())
+        return dict.fromkeys(("style", "artist", "genre", "hidden"), float(len(threads)))
+
+    monkeypatch.setattr(heads, "fit_all", lambda train, setting, tasks: {})
+    monkeypatch.setattr(heads, "validation_loss", loss)
+    trials = heads.tune_heads(spark, sf01, n_trials=3).collect()
+    assert [t["best"] for t in trials] == [True, False, False]
+    assert threads == [threading.main_thread()] * 3
