@@ -100,6 +100,19 @@ def test_streamed_epoch_losses_survive_restart(spark):
     assert got == want == {0: (2, 2.0), 1: (1, 2.0)}
 
 
+def test_many_runs_share_few_loss_files(spark):
+    # Made-up losses of 60 runs.
+    df = spark.range(240).selectExpr("id log_id", "id % 60 run_id", "'val' phase", "int(id / 120) epoch", "0 batch", "32 batch_size", "'total' metric",
+                                     "double(id) value", "timestamp '2026-01-05 00:00:00' logged_at", "timestamp '2026-01-05 00:00:01' received_at")
+    root = tempfile.mkdtemp(prefix="runs-", dir="/tmp")
+    df.write.parquet(f"{root}/in/arrival-0")
+    jobs.start_epoch_losses(spark, f"{root}/in/*/*.parquet", f"{root}/out", f"{root}/ck").awaitTermination()
+    files = [f for _, _, names in os.walk(f"{root}/out/losses") for f in names if f.endswith(".parquet")]
+    assert 0 < len(files) <= spark.sparkContext.defaultParallelism
+    got = jobs.epoch_loss_table(spark, f"{root}/out", runs=[7, 59]).orderBy("run_id", "epoch").collect()
+    assert [(r.run_id, r.epoch, r.batches, r.loss) for r in got] == [(7, 0, 2, 37.0), (7, 1, 2, 157.0), (59, 0, 2, 89.0), (59, 1, 2, 209.0)]
+
+
 @pytest.mark.parametrize("cuts", [[], [8], [4, 8, 9, 12]])
 def test_alerts_wait_for_late_losses(spark, cuts):
     # Made-up losses in order of arrival: run 1 stops at epoch 2; run 2 seems to, until a late loss of epoch 2 arrives.
