@@ -7,6 +7,7 @@ import json
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from atelier.operators.images import encode_png
@@ -68,3 +69,12 @@ def test_leakage_matches_reference_sql(spark, data_root, folder):
 def test_delivered_examples_load(spark, sf01):
     rows = examples.load_training_examples(spark, sf01).select("id", "split", "heatmap").collect()
     assert rows and len({r.id for r in rows}) == len(rows) and all(len(r.heatmap) == 224 * 224 for r in rows)
+
+
+def test_heatmaps_leave_their_task_as_small_arrow_arrays():
+    side = np.zeros((4, 4), np.uint8)
+    side[:, 2:] = 255
+    parts = list(examples.heatmap_target.func(iter([pa.array([encode_png(side)] * 130)])))
+    assert [len(p) for p in parts] == [64, 64, 2]
+    assert all(p.type == pa.list_(pa.float32()) for p in parts)
+    assert parts[2][1].as_py() == ([0.0] * 112 + [1.0] * 112) * 224
