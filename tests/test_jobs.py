@@ -113,6 +113,26 @@ def test_many_runs_share_few_loss_files(spark):
     assert [(r.run_id, r.epoch, r.batches, r.loss) for r in got] == [(7, 0, 2, 37.0), (7, 1, 2, 157.0), (59, 0, 2, 89.0), (59, 1, 2, 209.0)]
 
 
+def test_state_has_no_more_partitions_than_cores(spark):
+    # Made-up losses of one run; every log entry is delivered twice.
+    df = spark.range(40).selectExpr("id % 20 log_id", "7L run_id", "'val' phase", "0 epoch", "0 batch", "32 batch_size", "'total' metric",
+                                    "double(id % 20) value", "timestamp '2026-01-05 00:00:00' logged_at", "timestamp '2026-01-05 00:00:01' received_at")
+    root = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    df.write.parquet(f"{root}/in/arrival-0")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        for given, want in ((None, spark.sparkContext.defaultParallelism), (3, 3)):
+            out = f"{root}/out-{want}"
+            query = jobs.start_epoch_losses(spark, f"{root}/in/*/*.parquet", out, f"{root}/ck-{want}", state_partitions=given)
+            query.awaitTermination()
+            assert [s["numShufflePartitions"] for s in query.recentProgress[0]["stateOperators"]] == [want, want]
+            assert [(r.batches, r.loss) for r in jobs.epoch_loss_table(spark, out).collect()] == [(20, 9.5)]
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "23"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.mark.parametrize("cuts", [[], [8], [4, 8, 9, 12]])
 def test_alerts_wait_for_late_losses(spark, cuts):
     # Made-up losses in order of arrival: run 1 stops at epoch 2; run 2 seems to, until a late loss of epoch 2 arrives.
